@@ -133,3 +133,14 @@ def row_count(spark, data_dir, tables=("person_records", "record_updates", "reco
     parts = [T.read_table(spark, data_dir, t).agg(F.count(F.lit(1)).alias("c"))
              .select(F.lit(t).alias("table_name"), "c") for t in tables]
     return reduce(DataFrame.unionByName, parts)
+
+
+def apply_record_updates(spark, data_dir, output_dir=None, quarantine_dir=None):
+    """Merge the change feed into the current records; quarantine rows with unknown ops."""
+    from pairlens.operators.updates import apply_updates
+
+    merged, bad = apply_updates(T.person_records(spark, data_dir), T.record_updates(spark, data_dir))
+    bad.write.mode("overwrite").parquet(quarantine_dir or scratch_path(spark, "updates_quarantine"))
+    target = output_dir or scratch_path(spark, "current_records")
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
