@@ -9,3 +9,11 @@ for the three string measures Spark lacks.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run on Python workers (Arrow UDFs, mapInPandas bodies) are
+# shipped by value, so workers need not have this package on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -9,22 +9,13 @@ them by name.
 
 from __future__ import annotations
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from pairlens.functions import strings
 from pairlens.functions.strings import damerau_levenshtein, jaro, jaro_winkler
 
-# Ship this module and the measures to Python workers by value, so workers do
-# not need the package on their path.
-cloudpickle.register_pickle_by_value(strings)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 STRING_SCORES_TYPE = StructType([
     StructField("jaro", DoubleType()),
     StructField("jaro_winkler", DoubleType()),
