@@ -28,11 +28,13 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; also registers it for checkpoint()."""
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")

@@ -200,6 +200,36 @@ def cosine_benchmark(spark, data_dir=None, n=BENCH_N, seed=42):
     return count_levels_staged(spark, pairs, [L.cosine("vector", 0.8)])
 
 
+# DuckDB reference for the count below at the default n and seed: the sample is
+# the 3,162 smallest md5('42:<id>') over each id's latest copy. "Within one edit"
+# is spelled out over code points (equal; one substitution; one deletion from
+# the longer name), since DuckDB's own edit distance counts bytes.
+SAMPLED_NAMES_WITHIN_ONE_EDIT_SQL = """
+WITH latest AS (
+  SELECT * FROM person_records
+  QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY ingested_at DESC) = 1
+), sample AS (
+  SELECT unique_id, full_name AS s, length(full_name) AS n FROM latest
+  ORDER BY md5('42:' || CAST(unique_id AS VARCHAR)), unique_id
+  LIMIT 3162
+), pairs AS (
+  SELECT l.s AS a, r.s AS b, l.n AS na, r.n AS nb
+  FROM sample l CROSS JOIN sample r
+  WHERE l.s IS NOT NULL AND r.s IS NOT NULL
+)
+SELECT CAST(sum(CASE
+  WHEN a = b THEN 1
+  WHEN na = nb AND len(list_filter(range(1, na + 1),
+       lambda i: substring(a, i, 1) <> substring(b, i, 1))) = 1 THEN 1
+  WHEN na = nb + 1 AND list_bool_or(list_transform(range(1, na + 1),
+       lambda i: substring(a, 1, i - 1) || substring(a, i + 1) = b)) THEN 1
+  WHEN nb = na + 1 AND list_bool_or(list_transform(range(1, nb + 1),
+       lambda i: substring(b, 1, i - 1) || substring(b, i + 1) = a)) THEN 1
+  ELSE 0 END) AS BIGINT) AS c
+FROM pairs
+"""
+
+
 def sampled_names_within_one_edit(spark, data_dir, n=BENCH_N, seed=42):
     """One-row count of sampled ordered name pairs at most one edit apart."""
     pairs = name_pairs(spark, data_dir, n, seed)
@@ -213,3 +243,17 @@ def level_date_diff(spark, data_dir, n=1000, seed=42, threshold=5):
     lv = L.date_diff("dob_date", threshold)
     return pairs.select("unique_id_l", "unique_id_r", lv.score.cast("int").alias("score"),
                         lv.passes.alias("is_match"))
+
+
+def random_vectors_job(spark, data_dir=None, k=3162, d=10, seed=42):
+    """k stand-in name vectors of d uniform floats, repeatable for the seed.
+
+    They stand in for stored record vectors (ten values each) when timing
+    cosine comparisons; the stored rows do not change the result.
+    """
+    return random_vectors(spark, k, d, seed)
+
+
+def random_coordinates_job(spark, data_dir=None, k=3162, seed=42, box=None):
+    """k stand-in points uniform in the postcode-centroid box, repeatable for the seed."""
+    return random_coordinates(spark, k, seed, box)
