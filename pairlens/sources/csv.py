@@ -43,6 +43,10 @@ def read_typed_csv(spark: SparkSession, path: str, declared: StructType = schema
 
 
 def write_records_csv(df: DataFrame, path: str) -> None:
-    """Write records as header CSV with ISO timestamps, nulls as empty fields."""
+    """Write records as header CSV with ISO timestamps, nulls as empty fields.
+
+    Outer blanks of text values are kept (Spark's writer trims them by default).
+    """
     (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
