@@ -129,6 +129,26 @@ def pairwise_levenshtein(left, right, reduce: str = "max") -> Column:
     return F.when((F.size(lv) > 0) & (F.size(rv) > 0), agg(inner))
 
 
+def pairwise_levenshtein_reaches(left, right, threshold: int, reduce: str = "max") -> Column:
+    """The outcome of ``pairwise_levenshtein(...) >= t`` (max) or ``<= t`` (min), cheaply.
+
+    Max >= t holds when some element pair is more than t - 1 apart; min <= t
+    when some pair is within t. Both use Spark's bounded edit distance, which
+    stops once the bound is passed, and ``exists``, which stops at the first
+    hit. Null elements are skipped, as the reductions skip null distances;
+    null when either side has no non-null element.
+    """
+    lv, rv = F.array_compact(col(left)), F.array_compact(col(right))
+
+    def hit(x, y):
+        if reduce == "max":
+            return F.lit(True) if threshold <= 0 else F.levenshtein(x, y, threshold - 1) < 0
+        return F.lit(False) if threshold < 0 else F.levenshtein(x, y, threshold) >= 0
+
+    return F.when((F.size(lv) > 0) & (F.size(rv) > 0),
+                  F.exists(lv, lambda x: F.exists(rv, lambda y: hit(x, y))))
+
+
 def element_pairs(left, right) -> Column:
     """Every (element_l, element_r) struct of two arrays, left-major order."""
     lv, rv = col(left), col(right)

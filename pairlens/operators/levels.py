@@ -40,6 +40,8 @@ class Level:
     # returning (sure pass, may pass) columns.
     python_measure: Optional[str] = None
     screen: Optional[Callable[[], tuple]] = None
+    # Where the outcome is non-null; used with ``screen``.
+    defined: Optional[Column] = None
 
 
 def _sides(column: str):
@@ -65,49 +67,106 @@ def levenshtein(column: str = "full_name", threshold: int = 1) -> Level:
     return Level("levenshtein", s, bounded >= 0, (column,), lambda x: x <= threshold)
 
 
-def jaccard(column: str = "full_name", threshold: float = 0.9) -> Level:
-    l, r = _sides(column)
-    s = C.jaccard(l, r)
-    return Level("jaccard", s, s >= threshold, (column,), lambda x: x >= threshold)
+def prepare_strings(df: DataFrame, column: str = "full_name") -> DataFrame:
+    """Per record: features of ``column`` that let pair screens skip most pairs.
+
+    ``<column>_len`` is the length in code points, ``<column>_nchars`` the
+    number of distinct code points (null for null or empty text) and
+    ``<column>_mask`` a 63-bit set of hashed code points. Computed once per
+    record, before pairing, so a pair pays only integer arithmetic.
+    """
+    s = F.col(column)
+    chars = C.char_set(s)
+    # One of 63 bits per character (2^62 is still an exact double and a long).
+    mask = F.aggregate(chars, F.lit(0).cast("long"),
+                       lambda acc, ch: acc.bitwiseOR(
+                           F.pow(F.lit(2.0), F.pmod(F.hash(ch), F.lit(63))).cast("long")))
+    return (df.withColumn(f"{column}_len", F.length(s))
+            .withColumn(f"{column}_nchars", F.size(chars).cast("int"))
+            .withColumn(f"{column}_mask", mask))
+
 
+def prepared_columns(column: str = "full_name"):
+    return [f"{column}_len", f"{column}_nchars", f"{column}_mask"]
 
-def _jaro_upper_bound(column: str) -> Column:
-    """An upper bound of Jaro from lengths and shared distinct characters.
 
-    Matches m <= len - (distinct chars not in the other side) on each side;
-    with transpositions at best zero, Jaro <= (m/la + m/lb + 1) / 3.
+def _only_in(mask_a: Column, mask_b: Column) -> Column:
+    """Bits set in ``mask_a`` but not ``mask_b``: each stands for at least one
+    distinct character of one side that the other side lacks."""
+    return F.bit_count(mask_a.bitwiseAND(F.bitwise_not(mask_b)))
+
+
+def _shared_upper_bound(column: str, prepared: bool):
+    """Upper bounds of the shared characters from either side's view.
+
+    Returns ``(la, lb, m)`` with ``m`` an upper bound of Jaro's matched
+    characters: every side character whose value the other side lacks cannot
+    match. With prepared masks, a bit set on one side only marks at least one
+    such distinct character; without them the exact character sets are used.
     """
     l, r = _sides(column)
+    if prepared:
+        la, lb = F.col(f"{column}_len_l"), F.col(f"{column}_len_r")
+        ml, mr = F.col(f"{column}_mask_l"), F.col(f"{column}_mask_r")
+        m = F.least(la - _only_in(ml, mr), lb - _only_in(mr, ml))
+        return la, lb, m
     la, lb = F.length(l), F.length(r)
     sl, sr = C.char_set(l), C.char_set(r)
     shared = F.size(F.array_intersect(sl, sr))
     m = F.least(la - F.size(sl) + shared, lb - F.size(sr) + shared)
+    return la, lb, m
+
+
+def jaccard(column: str = "full_name", threshold: float = 0.9, prepared: bool = False) -> Level:
+    l, r = _sides(column)
+    s = C.jaccard(l, r)
+    defined = l.isNotNull() & r.isNotNull() & (F.length(l) > 0) & (F.length(r) > 0)
+
+    def screen():
+        dl, dr = F.col(f"{column}_nchars_l"), F.col(f"{column}_nchars_r")
+        ml, mr = F.col(f"{column}_mask_l"), F.col(f"{column}_mask_r")
+        inter = F.least(dl - _only_in(ml, mr), dr - _only_in(mr, ml))
+        # |A n B| / |A u B| grows with |A n B|, so the bound on it bounds the score.
+        ub = F.when(inter > 0, inter / (dl + dr - inter)).otherwise(F.lit(0.0))
+        return l == r, ub + 1e-12 >= threshold
+
+    # Without prepared features a screen would cost as much as the score itself.
+    return Level("jaccard", s, s >= threshold, (column,), lambda x: x >= threshold,
+                 None, screen if prepared else None, defined)
+
+
+def _jaro_upper_bound(column: str, prepared: bool = False) -> Column:
+    """An upper bound of Jaro: with transpositions at best zero and ``m`` at
+    most the shared-character bound, Jaro <= (m/la + m/lb + 1) / 3."""
+    la, lb, m = _shared_upper_bound(column, prepared)
     return F.when(m > 0, (m / la + m / lb + 1.0) / 3.0).otherwise(F.lit(0.0))
 
 
-def jaro(column: str = "full_name", threshold: float = 0.9) -> Level:
+def jaro(column: str = "full_name", threshold: float = 0.9, prepared: bool = False) -> Level:
     l, r = _sides(column)
     s = jaro_udf(l, r)
 
     def screen():
-        ub = _jaro_upper_bound(column)
-        return l == r, ub + 1e-12 >= threshold
+        ub = _jaro_upper_bound(column, prepared)
+        # Equal non-empty text scores 1; empty text scores 0.
+        return (l == r) & (F.length(l) > 0), ub + 1e-12 >= threshold
 
-    return Level("jaro", s, s >= threshold, (column,), lambda x: x >= threshold, "jaro", screen)
+    return Level("jaro", s, s >= threshold, (column,), lambda x: x >= threshold, "jaro", screen,
+                 _both(column))
 
 
-def jaro_winkler(column: str = "full_name", threshold: float = 0.9) -> Level:
+def jaro_winkler(column: str = "full_name", threshold: float = 0.9, prepared: bool = False) -> Level:
     l, r = _sides(column)
     s = jaro_winkler_udf(l, r)
 
     def screen():
-        ub = _jaro_upper_bound(column)
+        ub = _jaro_upper_bound(column, prepared)
         # The prefix boost adds at most 0.4 of the remaining gap.
         ub = ub + 0.4 * (1.0 - ub)
-        return l == r, ub + 1e-12 >= threshold
+        return (l == r) & (F.length(l) > 0), ub + 1e-12 >= threshold
 
     return Level("jaro_winkler", s, s >= threshold, (column,), lambda x: x >= threshold,
-                 "jaro_winkler", screen)
+                 "jaro_winkler", screen, _both(column))
 
 
 def damerau_levenshtein(column: str = "full_name", threshold: int = 1) -> Level:
@@ -120,7 +179,7 @@ def damerau_levenshtein(column: str = "full_name", threshold: int = 1) -> Level:
         return (lev >= 0) & (lev <= threshold), lev > threshold
 
     return Level("damerau_levenshtein", s, s <= threshold, (column,), lambda x: x <= threshold,
-                 "damerau_levenshtein", screen)
+                 "damerau_levenshtein", screen, _both(column))
 
 
 def date_diff_string(column: str = "dob", threshold: int = 5) -> Level:
@@ -149,13 +208,15 @@ def array_subset(column: str = "postcode_array") -> Level:
 def pairwise_array_max(column: str = "postcode_array", threshold: int = 2) -> Level:
     l, r = _sides(column)
     s = C.pairwise_levenshtein(l, r, "max")
-    return Level("pairwise_array_max", s, s >= threshold, (column,), lambda x: x >= threshold)
+    passes = C.pairwise_levenshtein_reaches(l, r, threshold, "max")
+    return Level("pairwise_array_max", s, passes, (column,), lambda x: x >= threshold)
 
 
 def pairwise_array_min(column: str = "postcode_array", threshold: int = 2) -> Level:
     l, r = _sides(column)
     s = C.pairwise_levenshtein(l, r, "min")
-    return Level("pairwise_array_min", s, s <= threshold, (column,), lambda x: x <= threshold)
+    passes = C.pairwise_levenshtein_reaches(l, r, threshold, "min")
+    return Level("pairwise_array_min", s, passes, (column,), lambda x: x <= threshold)
 
 
 def token_frequency(column: str = "token_freq_array", threshold: float = 0.0001) -> Level:
@@ -196,7 +257,7 @@ def custom_sql(condition: str, name: str = "custom_sql") -> Level:
 
 def with_name(level: Level, name: str) -> Level:
     return Level(name, level.score, level.passes, level.inputs, level.rule,
-                 level.python_measure, level.screen)
+                 level.python_measure, level.screen, level.defined)
 
 
 def outcome_not_null(level: Level) -> Column:

@@ -156,10 +156,23 @@ def count_levels_staged(spark: SparkSession, pairs: DataFrame, levels) -> DataFr
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
+def prepared_name_pairs(spark, data_dir, n=1000, seed=42) -> DataFrame:
+    """The name pair table with per-record string features on each side.
+
+    Features (length, distinct characters, character mask) are computed on
+    the k sampled records, before pairing, for the native screens.
+    """
+    k = sample_size(n)
+    sample = sample_records(T.person_records(spark, data_dir), k, seed).select("unique_id", "full_name")
+    prepared = L.prepare_strings(sample, "full_name")
+    return cross_pairs(prepared, ["full_name", *L.prepared_columns("full_name")], k)
+
+
 def string_level_benchmark(spark, data_dir, n=BENCH_N, seed=42):
     """Passes of six string levels over the sampled name pair table."""
-    levels = [L.exact(), L.jaro(), L.jaro_winkler(), L.damerau_levenshtein(), L.levenshtein(), L.jaccard()]
-    return count_levels_staged(spark, name_pairs(spark, data_dir, n, seed), levels)
+    levels = [L.exact(), L.jaro(prepared=True), L.jaro_winkler(prepared=True), L.damerau_levenshtein(),
+              L.levenshtein(), L.jaccard(prepared=True)]
+    return count_levels_staged(spark, prepared_name_pairs(spark, data_dir, n, seed), levels)
 
 
 def date_level_benchmark(spark, data_dir, n=BENCH_N, seed=42):
