@@ -47,12 +47,13 @@ def match_count(pairs: DataFrame, level: Level) -> DataFrame:
 def screened_count(pairs: DataFrame, level: Level) -> DataFrame:
     """Count passes of a level, computing the measure only for undecided rows.
 
-    The level's native screen decides sure passes and sure failures. A native
-    measure is then evaluated only under ``CASE WHEN undecided``. A Python
-    measure runs over the undecided rows alone: one aggregate counts the
-    defined rows and sure passes over every row in the JVM, a second one
-    filters the undecided rows before the Arrow UDF, and the two one-row
-    partial counts are summed. ``c`` is null when no outcome is defined.
+    The level's native screen decides sure passes and sure failures; the
+    measure sees only the rows it leaves undecided. A native measure is
+    evaluated under ``CASE WHEN undecided``. A Python measure receives nulls
+    for every decided row, so Arrow carries almost nothing for them and the
+    UDF returns at once. One pass and one aggregate; the screen is a
+    projection, never a filter, so it cannot be pushed into the join that
+    built the pairs. ``c`` is null when no outcome is defined.
     """
     if level.screen is None:
         return match_count(pairs, level)
@@ -61,21 +62,18 @@ def screened_count(pairs: DataFrame, level: Level) -> DataFrame:
     undecided = defined & maybe & ~sure
     if level.python_measure is None:
         checked = F.when(undecided, level.passes)
-        return pairs.agg(F.when(F.count_if(defined) > 0,
-                                F.count_if(defined & sure) + F.count_if(F.coalesce(checked, F.lit(False))))
-                         .cast("long").alias("c"))
-    c = level.inputs[0]
-    measure = {"jaro": jaro_udf, "jaro_winkler": jaro_winkler_udf,
-               "damerau_levenshtein": damerau_levenshtein_udf}[level.python_measure]
-    zero = F.lit(0).cast("long")
-    totals = pairs.agg(F.count_if(defined).cast("long").alias("_n"),
-                       F.count_if(defined & sure).cast("long").alias("_s"), zero.alias("_u"))
-    checked = (pairs.where(undecided)
-               .select(level.rule(measure(F.col(f"{c}_l"), F.col(f"{c}_r"))).alias("_ok"))
-               .agg(zero.alias("_n"), zero.alias("_s"), F.count_if("_ok").cast("long").alias("_u")))
-    both = totals.unionByName(checked).agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"),
-                                           F.sum("_u").alias("_u"))
-    return both.select(F.when(F.col("_n") > 0, F.col("_s") + F.col("_u")).cast("long").alias("c"))
+    else:
+        c = level.inputs[0]
+        measure = {"jaro": jaro_udf, "jaro_winkler": jaro_winkler_udf,
+                   "damerau_levenshtein": damerau_levenshtein_udf}[level.python_measure]
+        pairs = pairs.select(defined.alias("_def"), sure.alias("_sure"),
+                             F.when(undecided, F.col(f"{c}_l")).alias("_ul"),
+                             F.when(undecided, F.col(f"{c}_r")).alias("_ur"))
+        defined, sure = F.col("_def"), F.col("_sure")
+        checked = level.rule(measure(F.col("_ul"), F.col("_ur")))
+    return pairs.agg(F.when(F.count_if(defined) > 0,
+                            F.count_if(defined & sure) + F.count_if(F.coalesce(checked, F.lit(False))))
+                     .cast("long").alias("c"))
 
 
 def counts_per_level(pairs: DataFrame, levels, screened: bool = True) -> DataFrame:

@@ -29,13 +29,12 @@ def token_counts(records: DataFrame, value: str = "first_name") -> DataFrame:
 def token_frequencies(records: DataFrame, value: str = "first_name") -> DataFrame:
     """Each lower-cased value's share of all rows, nulls included in the total.
 
-    The total is the sum over the per-token counts (a one-row aggregate that is
-    broadcast), so the table is scanned once and the token shuffle is reused.
+    The total is the sum over the per-token counts, a scalar subquery that
+    runs once, so the table is scanned once and the token shuffle is reused.
     """
     counts = token_counts(records, value)
-    total = counts.agg(F.sum("rows").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select("token", "rows", (F.col("rows") / F.col("_total")).alias("rel_freq")))
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.select("token", "rows", (F.col("rows") / total).alias("rel_freq"))
 
 
 def distinct_cluster_tokens(records: DataFrame, value: str = "first_name", key: str = "cluster") -> DataFrame:

@@ -67,11 +67,11 @@ def table_report(spark: SparkSession, path: str) -> DataFrame:
     source with the content column pruned, so no data is re-read.
     """
     data = spark.read.parquet(path)
-    rows = data.agg(F.count(F.lit(1)).alias("rows"))
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-             .agg((F.coalesce(F.sum("length"), F.lit(0)) / 1048576.0).alias("size_mib")))
-    preview = data.limit(2).agg(F.collect_list(F.to_json(F.struct(*data.columns))).alias("preview"))
-    return rows.crossJoin(files).crossJoin(preview).select("rows", "size_mib", "preview")
+             .agg((F.coalesce(F.sum("length"), F.lit(0)) / 1048576.0)))
+    preview = data.limit(2).agg(F.collect_list(F.to_json(F.struct(*data.columns))))
+    return data.agg(F.count(F.lit(1)).alias("rows")).select(
+        "rows", files.scalar().alias("size_mib"), preview.scalar().alias("preview"))
 
 
 def write_and_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -29,6 +29,5 @@ def current_frequencies(spark: SparkSession, work_dir: str) -> DataFrame:
     emitted = spark.read.parquet(f"{work_dir}/counts")
     latest = (emitted.groupBy("token").agg(F.max(F.struct("batch_id", "rows")).alias("_s"))
               .select("token", F.col("_s.rows").alias("rows")))
-    total = latest.agg(F.sum("rows").alias("_total"))
-    return latest.crossJoin(F.broadcast(total)).select(
-        "token", F.col("rows").cast("long").alias("rows"), (F.col("rows") / F.col("_total")).alias("rel_freq"))
+    total = latest.agg(F.sum("rows")).scalar()
+    return latest.select("token", F.col("rows").cast("long").alias("rows"), (F.col("rows") / total).alias("rel_freq"))
