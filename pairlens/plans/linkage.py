@@ -96,7 +96,8 @@ def blocking_pair_counts(spark, data_dir, key=None):
     k = key if key is not None else F.lower(F.trim(F.col("first_name")))
     keyed = current.select("unique_id", k.alias("key_value")).where(
         F.col("key_value").isNotNull() & (F.col("key_value") != ""))
-    per_key = (keyed.groupBy("key_value").agg(F.countDistinct("unique_id").alias("records"))
+    # One row per record id after taking latest copies, so a plain count is exact.
+    per_key = (keyed.groupBy("key_value").agg(F.count(F.lit(1)).alias("records"))
                .withColumn("pairs", (F.col("records") * (F.col("records") - 1) / 2).cast("long")))
     total = per_key.agg(F.lit(None).cast("string").alias("key_value"),
                         F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"),
@@ -166,34 +167,34 @@ def _scored_clean(spark, data_dir) -> DataFrame:
 
 
 def _sweep(spark, scored: DataFrame, thresholds) -> DataFrame:
-    """Passing and true-passing pairs per threshold, from a score histogram.
+    """(threshold, passing, true_passing, positives) in one pass over the scored pairs.
 
-    Each pair is binned by how many thresholds it reaches (exact comparisons,
-    no join), the bins are aggregated, and the bins are summed per threshold
-    over a table of at most (thresholds + 1)^2 rows.
+    One aggregate counts, for every threshold, the pairs reaching it and the
+    same-cluster pairs among them, plus all same-cluster pairs; the one-row
+    result is unpivoted to a row per threshold.
     """
     ts = sorted(float(t) for t in thresholds)
-    reached = F.size(F.filter(F.array(*[F.lit(t) for t in ts]), lambda t: t <= F.col("score")))
-    hist = scored.groupBy(reached.alias("bin")).agg(F.count(F.lit(1)).alias("n"),
-                                                   F.count_if("match").alias("m"))
-    tdf = spark.createDataFrame([(i + 1, t) for i, t in enumerate(ts)], "rank int, threshold double")
-    return (tdf.join(F.broadcast(hist), F.col("bin") >= F.col("rank"), "left")
-            .groupBy("threshold").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("passing"),
-                                      F.coalesce(F.sum("m"), F.lit(0)).cast("long").alias("true_passing")))
+    aggs = [F.count_if("match").cast("long").alias("_pos")]
+    for i, t in enumerate(ts):
+        reached = F.col("score") >= F.lit(t)
+        aggs += [F.count_if(reached).cast("long").alias(f"_n{i}"),
+                 F.count_if(reached & F.col("match")).cast("long").alias(f"_m{i}")]
+    rows = F.array(*[F.struct(F.lit(t).alias("threshold"), F.col(f"_n{i}").alias("passing"),
+                              F.col(f"_m{i}").alias("true_passing"), F.col("_pos").alias("positives"))
+                     for i, t in enumerate(ts)])
+    return scored.agg(*aggs).select(F.inline(rows))
 
 
 def threshold_sweep(spark, data_dir, thresholds=THRESHOLDS):
     """Clean pairs passing each Jaro-Winkler threshold, and how many share a cluster."""
-    return _sweep(spark, _scored_clean(spark, data_dir), thresholds)
+    return _sweep(spark, _scored_clean(spark, data_dir), thresholds).drop("positives")
 
 
 def learn_level_threshold(spark, data_dir, thresholds=THRESHOLDS):
     """The Jaro-Winkler threshold with the best F1 against same-cluster labels."""
-    scored = _scored_clean(spark, data_dir)
-    positives = scored.agg(F.count_if("match").alias("pos"))
-    sweep = _sweep(spark, scored, thresholds).crossJoin(F.broadcast(positives))
+    sweep = _sweep(spark, _scored_clean(spark, data_dir), thresholds)
     tp, fp = F.col("true_passing"), F.col("passing") - F.col("true_passing")
-    fn = F.col("pos") - F.col("true_passing")
+    fn = F.col("positives") - F.col("true_passing")
     f1 = F.when(2 * tp + fp + fn > 0, 2 * tp / (2 * tp + fp + fn)).otherwise(F.lit(0.0))
     rated = sweep.select("threshold", f1.cast("double").alias("f1"),
                          F.when(tp + fp > 0, tp / (tp + fp)).cast("double").alias("precision"),
