@@ -48,6 +48,22 @@ def _level_job(spark, data_dir, level, columns, score_type, **features) -> DataF
     return _typed(level_table(pairs, level, KEYS), score_type)
 
 
+# DuckDB reference for the job below at its defaults: latest copy per id, both ids present.
+LEVEL_EXACT_SQL = """
+WITH latest AS (
+  SELECT * FROM person_records
+  QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY ingested_at DESC) = 1
+)
+SELECT c.pair_id, c.unique_id_l, c.unique_id_r,
+       CAST(CASE WHEN l.full_name = r.full_name THEN 1 WHEN l.full_name <> r.full_name THEN 0 END AS INTEGER)
+         AS score,
+       l.full_name = r.full_name AS is_match
+FROM candidate_pairs c
+JOIN latest l ON c.unique_id_l = l.unique_id
+JOIN latest r ON c.unique_id_r = r.unique_id
+"""
+
+
 def level_exact(spark, data_dir, column="full_name"):
     """Exact equality of a column: score 1 or 0, null when either side is null."""
     return _level_job(spark, data_dir, L.exact(column), [column], "int")

@@ -90,6 +90,24 @@ def blocked_pairs(spark, data_dir):
         "unique_id_l", "unique_id_r", "surname_key", "dob")
 
 
+# DuckDB reference for the job below with its default key.
+BLOCKING_PAIR_COUNTS_SQL = """
+WITH latest AS (
+  SELECT * FROM person_records
+  QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY ingested_at DESC) = 1
+), keyed AS (
+  SELECT unique_id, lower(trim(first_name)) AS key_value FROM latest
+  WHERE first_name IS NOT NULL AND lower(trim(first_name)) <> ''
+), per_key AS (
+  SELECT key_value, count(*) AS records, count(*) * (count(*) - 1) // 2 AS pairs
+  FROM keyed GROUP BY key_value
+)
+SELECT key_value, records, pairs FROM per_key
+UNION ALL
+SELECT NULL, CAST(coalesce(sum(records), 0) AS BIGINT), CAST(coalesce(sum(pairs), 0) AS BIGINT) FROM per_key
+"""
+
+
 def blocking_pair_counts(spark, data_dir, key=None):
     """Records and pairs per blocking key value, plus a null-key row with the totals."""
     current = latest_copies(T.person_records(spark, data_dir))

@@ -57,16 +57,44 @@ def cluster_profile(spark, data_dir):
     return R.cluster_profile(T.person_records(spark, data_dir))
 
 
+# DuckDB reference for the job below.
+CLUSTER_VALUE_ARRAYS_SQL = """
+SELECT cluster,
+       CASE WHEN count(postcode_fake) > 0
+            THEN list_sort(list(DISTINCT postcode_fake) FILTER (WHERE postcode_fake IS NOT NULL)) END
+         AS postcode_array
+FROM person_records
+GROUP BY cluster
+"""
+
+
 def cluster_value_arrays(spark, data_dir):
     """Sorted distinct postcodes per cluster; null when it has none."""
     return U.cluster_value_arrays(T.person_records(spark, data_dir))
 
 
+# DuckDB reference for the job below: whole lower-cased values, nulls a token of their own.
+TOKEN_FREQUENCIES_SQL = """
+SELECT lower(first_name) AS token,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM person_records) AS rel_freq
+FROM person_records
+GROUP BY lower(first_name)
+"""
+
+
 def token_frequencies(spark, data_dir):
     """Each lower-cased first name's share of all record rows (null token included)."""
     return U.token_frequencies(T.person_records(spark, data_dir)).select("token", "rel_freq")
 
 
+# DuckDB reference for the job below.
+DISTINCT_CLUSTER_TOKENS_SQL = """
+SELECT DISTINCT cluster, lower(first_name) AS token
+FROM person_records
+WHERE first_name IS NOT NULL
+"""
+
+
 def distinct_cluster_tokens(spark, data_dir):
     """Distinct lower-cased first names per cluster."""
     return U.distinct_cluster_tokens(T.person_records(spark, data_dir))
@@ -127,6 +155,16 @@ def limit_pairs(spark, data_dir, n=1000, order="pair_id"):
     return limit_rows(T.candidate_pairs(spark, data_dir), n, order)
 
 
+# DuckDB reference for the job below with its default tables.
+ROW_COUNT_SQL = """
+SELECT 'person_records' AS table_name, count(*) AS c FROM person_records
+UNION ALL SELECT 'record_updates', count(*) FROM record_updates
+UNION ALL SELECT 'record_vectors', count(*) FROM record_vectors
+UNION ALL SELECT 'candidate_pairs', count(*) FROM candidate_pairs
+UNION ALL SELECT 'postcode_centroids', count(*) FROM postcode_centroids
+"""
+
+
 def row_count(spark, data_dir, tables=("person_records", "record_updates", "record_vectors",
                                        "candidate_pairs", "postcode_centroids")):
     """Rows of each input table, as stored."""
