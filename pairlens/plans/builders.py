@@ -213,10 +213,11 @@ def cosine_benchmark(spark, data_dir=None, n=BENCH_N, seed=42):
     return count_levels_staged(spark, pairs, [L.cosine("vector", 0.8)])
 
 
-# DuckDB reference for the count below at the default n and seed: the sample is
-# the 3,162 smallest md5('42:<id>') over each id's latest copy. "Within one edit"
-# is spelled out over code points (equal; one substitution; one deletion from
-# the longer name), since DuckDB's own edit distance counts bytes.
+# The same result as DuckDB SQL, used to test the count below at the default n
+# and seed: the sample is the 3,162 smallest md5('42:<id>') over each id's
+# latest copy. "Within one edit" is spelled out over code points (equal; one
+# substitution; one deletion from the longer name), since DuckDB's own edit
+# distance counts bytes.
 SAMPLED_NAMES_WITHIN_ONE_EDIT_SQL = """
 WITH latest AS (
   SELECT * FROM person_records

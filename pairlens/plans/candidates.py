@@ -48,7 +48,8 @@ def _level_job(spark, data_dir, level, columns, score_type, **features) -> DataF
     return _typed(level_table(pairs, level, KEYS), score_type)
 
 
-# DuckDB reference for the job below at its defaults: latest copy per id, both ids present.
+# The same result as DuckDB SQL, used to test the job below at its defaults:
+# latest copy per id, both ids present.
 LEVEL_EXACT_SQL = """
 WITH latest AS (
   SELECT * FROM person_records

@@ -90,7 +90,7 @@ def blocked_pairs(spark, data_dir):
         "unique_id_l", "unique_id_r", "surname_key", "dob")
 
 
-# DuckDB reference for the job below with its default key.
+# The same result as DuckDB SQL, used to test the job below with its default key.
 BLOCKING_PAIR_COUNTS_SQL = """
 WITH latest AS (
   SELECT * FROM person_records

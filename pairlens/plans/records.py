@@ -57,7 +57,7 @@ def cluster_profile(spark, data_dir):
     return R.cluster_profile(T.person_records(spark, data_dir))
 
 
-# DuckDB reference for the job below.
+# The same result as DuckDB SQL, used to test the job below.
 CLUSTER_VALUE_ARRAYS_SQL = """
 SELECT cluster,
        CASE WHEN count(postcode_fake) > 0
@@ -73,7 +73,8 @@ def cluster_value_arrays(spark, data_dir):
     return U.cluster_value_arrays(T.person_records(spark, data_dir))
 
 
-# DuckDB reference for the job below: whole lower-cased values, nulls a token of their own.
+# The same result as DuckDB SQL, used to test the job below: whole lower-cased
+# values, nulls a token of their own.
 TOKEN_FREQUENCIES_SQL = """
 SELECT lower(first_name) AS token,
        CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM person_records) AS rel_freq
@@ -87,7 +88,7 @@ def token_frequencies(spark, data_dir):
     return U.token_frequencies(T.person_records(spark, data_dir)).select("token", "rel_freq")
 
 
-# DuckDB reference for the job below.
+# The same result as DuckDB SQL, used to test the job below.
 DISTINCT_CLUSTER_TOKENS_SQL = """
 SELECT DISTINCT cluster, lower(first_name) AS token
 FROM person_records
@@ -155,7 +156,7 @@ def limit_pairs(spark, data_dir, n=1000, order="pair_id"):
     return limit_rows(T.candidate_pairs(spark, data_dir), n, order)
 
 
-# DuckDB reference for the job below with its default tables.
+# The same result as DuckDB SQL, used to test the job below with its default tables.
 ROW_COUNT_SQL = """
 SELECT 'person_records' AS table_name, count(*) AS c FROM person_records
 UNION ALL SELECT 'record_updates', count(*) FROM record_updates

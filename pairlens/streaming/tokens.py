@@ -30,4 +30,5 @@ def current_frequencies(spark: SparkSession, work_dir: str) -> DataFrame:
     latest = (emitted.groupBy("token").agg(F.max(F.struct("batch_id", "rows")).alias("_s"))
               .select("token", F.col("_s.rows").alias("rows")))
     total = latest.agg(F.sum("rows")).scalar()
-    return latest.select("token", F.col("rows").cast("long").alias("rows"), (F.col("rows") / total).alias("rel_freq"))
+    return latest.select("token", F.col("rows").cast("long").alias("rows"),
+                         (F.col("rows") / total).alias("rel_freq"))
