@@ -23,9 +23,14 @@ def model_vectors(vectors: DataFrame, model: str = "name-v1") -> DataFrame:
 
 def record_features(records: DataFrame, *, arrays: bool = False, tokens: bool = False,
                     centroids: DataFrame | None = None, vectors: DataFrame | None = None,
-                    model: str = "name-v1", token_records: DataFrame | None = None) -> DataFrame:
+                    model: str = "name-v1", token_records: DataFrame | None = None,
+                    keep=None) -> DataFrame:
     """The latest copy of every record, with the requested features attached.
 
+    ``keep`` names the record columns the caller reads; only those (and what
+    the features need) enter the latest-copy aggregate, so the scan reads
+    only them. Without it every column is kept.
+
     arrays: the cluster's sorted distinct postcodes (``postcode_array``).
     tokens: the cluster's token array (``token_freq_array``), computed over
     ``token_records`` (default ``records``).
@@ -33,7 +38,15 @@ def record_features(records: DataFrame, *, arrays: bool = False, tokens: bool =
     vectors: the model's vector as array<double> (null unless usable) and its
     squared norm ``vector_norm2``.
     """
-    feats = latest_copies(records)
+    base = records
+    if keep is not None:
+        needed = {"unique_id", "ingested_at", *keep}
+        if arrays or tokens:
+            needed.add("cluster")
+        if centroids is not None:
+            needed.add("postcode_fake")
+        base = records.select(*[c for c in records.columns if c in needed])
+    feats = latest_copies(base)
     if arrays:
         feats = feats.join(cluster_value_arrays(records), "cluster", "left")
     if tokens:

@@ -26,15 +26,16 @@ def sample_key(seed, key: str = "unique_id") -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
-def sample_records(records: DataFrame, k: int, seed=42, key: str = "unique_id") -> DataFrame:
+def sample_records(records: DataFrame, k: int, seed=42, key: str = "unique_id", columns=None) -> DataFrame:
     """The ``k`` current records with the smallest seeded digest, ties by id.
 
     Planned as a top-k (each partition keeps its own k, then one merge of at
     most k rows per partition), so the sample never needs a full sort. The
     same seed gives the same records under any partitioning, and a larger k a
-    superset.
+    superset. ``columns`` limits the record columns carried, as in
+    ``latest_copies``.
     """
-    current = latest_copies(records, key)
+    current = latest_copies(records, key, columns=columns)
     return (current.withColumn("_draw", sample_key(seed, key))
             .orderBy("_draw", key).limit(int(k)).drop("_draw"))
 
@@ -105,7 +106,7 @@ def scorable_pairs(candidates: DataFrame, current: DataFrame, columns,
 def resolve_candidates(candidates: DataFrame, records: DataFrame, columns,
                        key: str = "unique_id") -> DataFrame:
     """``scorable_pairs`` against the latest copy of every record."""
-    current = latest_copies(records, key).select(key, *columns)
+    current = latest_copies(records, key, columns=list(columns)).select(key, *columns)
     out = scorable_pairs(candidates, current, columns, key)
     lead = ["pair_id", f"{key}_l", f"{key}_r"]
     rest = [c for c in out.columns if c not in lead]

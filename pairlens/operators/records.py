@@ -10,13 +10,18 @@ from pairlens.functions.columns import ISO_DATE_SHAPE, strict_date
 COMMON_FIRST_NAMES = ("john", "william", "james")  # written where unique_id mod 10 is 0, 1, 2
 
 
-def latest_copies(records: DataFrame, key: str = "unique_id", order: str = "ingested_at") -> DataFrame:
+def latest_copies(records: DataFrame, key: str = "unique_id", order: str = "ingested_at",
+                  columns=None) -> DataFrame:
     """One row per ``key``: the copy with the greatest ``order`` value.
 
     Copies with equal order values are identical, so the tie does not matter.
     One shuffle on ``key``, with a partial aggregate before it, so a record
-    repeated many times is reduced on the map side.
+    repeated many times is reduced on the map side. ``columns`` limits the
+    other columns carried (the packed struct hides them from column pruning,
+    so callers that read few columns should name them).
     """
+    if columns is not None:
+        records = records.select(key, order, *[c for c in columns if c not in (key, order)])
     cols = [c for c in records.columns]
     packed = F.struct(*[F.col(c) for c in [order] + [c for c in cols if c != order]])
     latest = (records.groupBy(key)

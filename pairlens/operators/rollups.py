@@ -67,7 +67,7 @@ def attach_cluster_arrays(records: DataFrame, token_records: DataFrame | None =
     example after common values were injected); they default to ``records``.
     """
     token_records = records if token_records is None else token_records
-    current = latest_copies(records).select("unique_id", "cluster")
+    current = latest_copies(records, columns=["cluster"]).select("unique_id", "cluster")
     return (current
             .join(cluster_value_arrays(records), "cluster", "left")
             .join(cluster_token_arrays(token_records), "cluster", "left")
@@ -84,7 +84,7 @@ def unique_centroids(centroids: DataFrame) -> DataFrame:
 
 def attach_postcode_coordinates(records: DataFrame, centroids: DataFrame) -> DataFrame:
     """Each current record with the coordinates of its exact postcode match."""
-    current = latest_copies(records).select("unique_id", "postcode_fake")
+    current = latest_copies(records, columns=["postcode_fake"]).select("unique_id", "postcode_fake")
     points = unique_centroids(centroids)
     return (current.join(points, current["postcode_fake"] == points["postcode"], "left")
             .select("unique_id", "postcode_fake", "lat", "lng"))

@@ -45,14 +45,15 @@ def _rename_ids(df: DataFrame, key: str, new: str) -> DataFrame:
 def name_pairs(spark, data_dir, n=1000, seed=42) -> DataFrame:
     """k^2 ordered pairs of sampled records with both full names."""
     k = sample_size(n)
-    sample = sample_records(T.person_records(spark, data_dir), k, seed).select("unique_id", "full_name")
+    sample = sample_records(T.person_records(spark, data_dir), k, seed, columns=["full_name"]).select(
+        "unique_id", "full_name")
     return cross_pairs(sample, ["full_name"], k)
 
 
 def dob_pairs(spark, data_dir, n=1000, seed=42) -> DataFrame:
     """k^2 ordered pairs with birth dates as text and as strict dates (parsed per record)."""
     k = sample_size(n)
-    sample = (sample_records(T.person_records(spark, data_dir), k, seed)
+    sample = (sample_records(T.person_records(spark, data_dir), k, seed, columns=["dob"])
               .select("unique_id", F.col("dob").alias("dob_str"), strict_date("dob").alias("dob_date")))
     return cross_pairs(sample, ["dob_str", "dob_date"], k)
 
@@ -61,7 +62,7 @@ def postcode_array_pairs(spark, data_dir, n=1000, seed=42) -> DataFrame:
     """k^2 ordered pairs, each side carrying its cluster's sorted distinct postcodes."""
     k = sample_size(n)
     records = T.person_records(spark, data_dir)
-    sample = (sample_records(records, k, seed).select("unique_id", "cluster")
+    sample = (sample_records(records, k, seed, columns=["cluster"]).select("unique_id", "cluster")
               .join(cluster_value_arrays(records), "cluster", "left")
               .select("unique_id", "postcode_array"))
     return cross_pairs(sample, ["postcode_array"], k)
@@ -72,7 +73,7 @@ def token_frequency_pairs(spark, data_dir, n=1000, seed=42, inject=True) -> Data
     k = sample_size(n)
     records = T.person_records(spark, data_dir)
     token_rows = inject_common_values(records) if inject else records
-    sample = (sample_records(records, k, seed).select("unique_id", "cluster")
+    sample = (sample_records(records, k, seed, columns=["cluster"]).select("unique_id", "cluster")
               .join(cluster_token_arrays(token_rows), "cluster", "left")
               .select("unique_id", "token_freq_array"))
     return cross_pairs(sample, ["token_freq_array"], k)
@@ -163,7 +164,8 @@ def prepared_name_pairs(spark, data_dir, n=1000, seed=42) -> DataFrame:
     the k sampled records, before pairing, for the native screens.
     """
     k = sample_size(n)
-    sample = sample_records(T.person_records(spark, data_dir), k, seed).select("unique_id", "full_name")
+    sample = sample_records(T.person_records(spark, data_dir), k, seed, columns=["full_name"]).select(
+        "unique_id", "full_name")
     prepared = L.prepare_strings(sample, "full_name")
     return cross_pairs(prepared, ["full_name", *L.prepared_columns("full_name")], k)
 

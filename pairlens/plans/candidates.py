@@ -31,7 +31,7 @@ def candidate_features(spark: SparkSession, data_dir: str, columns, *, arrays=Fa
     feats = record_features(
         records, arrays=arrays, tokens=tokens,
         centroids=T.postcode_centroids(spark, data_dir) if centroids else None,
-        vectors=T.record_vectors(spark, data_dir) if vectors else None, model=model)
+        vectors=T.record_vectors(spark, data_dir) if vectors else None, model=model, keep=columns)
     feats = feats.select("unique_id", *columns)
     pairs = scorable_pairs(T.candidate_pairs(spark, data_dir), feats, columns)
     return pairs.select(*KEYS, *[f"{c}{s}" for c in columns for s in ("_l", "_r")])
@@ -272,7 +272,7 @@ def level_custom_sql(spark, data_dir, condition="surname_l = surname_r AND dob_l
 def level_counts_by_blocking_rule(spark, data_dir, threshold=0.9, days=5):
     """Per blocking rule: rows, scorable rows, name and birth-date passes."""
     records = T.person_records(spark, data_dir)
-    feats = record_features(records).select("unique_id", "full_name", "dob")
+    feats = record_features(records, keep=["full_name", "dob"]).select("unique_id", "full_name", "dob")
     cands = T.candidate_pairs(spark, data_dir)
     lf = side(feats, "_l", ["full_name", "dob"]).withColumn("_found_l", F.lit(True))
     rf = side(feats, "_r", ["full_name", "dob"]).withColumn("_found_r", F.lit(True))

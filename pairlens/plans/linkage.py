@@ -51,7 +51,7 @@ def clean_pair_features(spark, data_dir, columns, **features) -> DataFrame:
         records,
         centroids=T.postcode_centroids(spark, data_dir) if features.pop("centroids", False) else None,
         vectors=T.record_vectors(spark, data_dir) if features.pop("vectors", False) else None,
-        **features).select("unique_id", *columns)
+        keep=columns, **features).select("unique_id", *columns)
     pairs = _clean(spark, data_dir).select("pair_id", F.col("id_low").alias("unique_id_l"),
                                             F.col("id_high").alias("unique_id_r"))
     return attach_sides(pairs, feats, columns, "unique_id_l", "unique_id_r")
@@ -85,7 +85,7 @@ def surname_dob_key(df: DataFrame) -> DataFrame:
 
 def blocked_pairs(spark, data_dir):
     """All unordered pairs of distinct current records sharing surname and dob."""
-    keyed = surname_dob_key(latest_copies(T.person_records(spark, data_dir)))
+    keyed = surname_dob_key(latest_copies(T.person_records(spark, data_dir), columns=["surname", "dob"]))
     return salted_self_join_pairs(keyed, ["surname_key", "dob"]).select(
         "unique_id_l", "unique_id_r", "surname_key", "dob")
 
@@ -275,7 +275,7 @@ def estimate_match_weights_em(spark, data_dir, max_iter=200):
 def deduplicate_person_records(spark, data_dir, output_dir=None, threshold=0.9, days=5):
     """Entity id and size per record from blocked and candidate pairs passing name and date."""
     records = T.person_records(spark, data_dir)
-    current = latest_copies(records).select("unique_id", "full_name", "dob", "surname")
+    current = latest_copies(records, columns=["full_name", "dob", "surname"])
     blocked = salted_self_join_pairs(surname_dob_key(current), ["surname_key", "dob"]).select(
         "unique_id_l", "unique_id_r")
     cands = _clean(spark, data_dir).select(F.col("id_low").alias("unique_id_l"),
