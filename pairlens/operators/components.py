@@ -1,12 +1,16 @@
 """Connected components of a large undirected graph, as DataFrame iterations.
 
-Min-label propagation with pointer jumping: every node starts with its own id
-as label; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label. Labels only decrease and stay
-inside the component, so the fixpoint labels every node with the smallest id
-of its component. Each round is two joins and an aggregate; the label table
-is checkpointed to the shared checkpoint folder so lineage stays one round
-long and a lost executor recomputes at most one round.
+Alternating large-star and small-star steps: every node hands its larger
+neighbours, then its smaller ones, to the smallest node it knows, until each
+component is a star around its smallest node. The number of steps grows with
+the logarithm of the component size, and no step holds more edges than there
+were at the start. Only nodes with edges take part.
+
+Each step writes the smallest neighbours and the edges to the shared checkpoint
+folder. Lineage stays one step long, a lost executor repeats at most one step,
+and because both sides of a step's join are read from files and shuffled for
+that join alone, adaptive execution can split the partition of a node that
+touches a large part of all edges.
 """
 
 from __future__ import annotations
@@ -17,32 +21,51 @@ from pyspark.sql import functions as F
 from pairlens.config import shared_dir
 
 
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """One step over edges (a, b) with a > b; returns distinct edges of the same form."""
+    if large:
+        around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        around = edges
+    least = around.groupBy("a").agg(F.min("b").alias("least"))
+    least = least.select(F.col("a").alias("node"), F.least("a", "least").alias("least")).checkpoint()
+    moved = (around.join(least, F.col("a") == F.col("node"))
+             .where(F.col("b") > F.col("a") if large else F.lit(True))
+             .select(F.col("b").alias("a"), F.col("least").alias("b")))
+    if not large:
+        moved = moved.unionByName(least.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    return moved.where(F.col("a") != F.col("b")).distinct().checkpoint()
+
+
+def component_stars(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, root) for every node with an edge to another node; root is its component's smallest node.
+
+    A root is listed with itself. Edge order, direction and repeats do not
+    matter; an edge with a null end links nothing.
+    """
+    shared_dir(edges.sparkSession)
+    pairs = (edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"), src, dst)
+             .where(F.col(src) != F.col(dst)).select("a", "b").distinct().checkpoint())
+    before, now = None, _state(pairs)
+    while now != before:
+        pairs = _star(_star(pairs, large=True), large=False)
+        before, now = now, _state(pairs)
+    return (pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            .unionByName(pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "unique_id",
-                         src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+                         src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, entity_id) with entity_id the smallest node id in the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``. Nodes
-    without edges are their own entity. Edge order and direction do not matter.
+    without edges are their own entity.
     """
-    shared_dir(nodes.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    sym = sym.checkpoint()
-    labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (sym.join(labels.withColumnRenamed("n", "b"), "b")
-                   .groupBy(F.col("a").alias("n")).agg(F.min("label").alias("offer")))
-        step = (labels.join(offered, "n", "left")
-                .select("n", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("n").alias("label"), F.col("label").alias("label2")),
-                            "label", "left")
-                  .select("n", F.coalesce("label2", "label").alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("entity_id"))
+    stars = component_stars(edges, src, dst).withColumnRenamed("node", "member")
+    known = nodes.select(F.col(node)).distinct()
+    return (known.join(stars, F.col(node) == F.col("member"), "left")
+            .select(node, F.coalesce("root", node).alias("entity_id")))
