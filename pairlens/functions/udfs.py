@@ -91,6 +91,11 @@ _SQL_FUNCTIONS = {
         "pow(sin(radians(lat2 - lat1) / 2), 2) + cos(radians(lat1)) * cos(radians(lat2)) "
         "* pow(sin(radians(lng2 - lng1) / 2), 2)))) END",
     ),
+    "cosine": (
+        "a ARRAY<DOUBLE>, b ARRAY<DOUBLE>", "DOUBLE",
+        "aggregate(zip_with(a, b, (x, y) -> x * y), 0.0D, (s, v) -> s + v) / nullif("
+        "sqrt(aggregate(a, 0.0D, (s, v) -> s + v * v)) * sqrt(aggregate(b, 0.0D, (s, v) -> s + v * v)), 0.0D)",
+    ),
     "date_diff_days": (
         "a STRING, b STRING", "INT",
         "abs(datediff("
@@ -104,9 +109,13 @@ def register_similarity_functions(spark: SparkSession) -> None:
     """Make every string measure callable from Spark SQL in this session.
 
     ``jaro_similarity``, ``jaro_winkler_similarity`` and ``damerau_levenshtein``
-    are the Arrow UDFs; ``jaccard``, ``haversine_km`` and ``date_diff_days`` are
-    SQL functions over built-ins; ``levenshtein`` is Spark's own.
+    are the Arrow UDFs, the first two also callable as ``jaro`` and
+    ``jaro_winkler`` like their levels; ``jaccard``, ``cosine``,
+    ``haversine_km`` and ``date_diff_days`` are SQL functions over built-ins;
+    ``levenshtein`` is Spark's own.
     """
+    spark.udf.register("jaro", jaro_udf)
+    spark.udf.register("jaro_winkler", jaro_winkler_udf)
     spark.udf.register("jaro_similarity", jaro_udf)
     spark.udf.register("jaro_winkler_similarity", jaro_winkler_udf)
     spark.udf.register("damerau_levenshtein", damerau_levenshtein_udf)

@@ -182,7 +182,10 @@ def level_cosine(spark, data_dir, model="name-v1", threshold=0.8):
 def match_count(spark, data_dir, level=None):
     """One-row count of candidate pairs passing a level (default Levenshtein <= 1)."""
     level = level or L.levenshtein("full_name", 1)
-    pairs = candidate_features(spark, data_dir, list(level.inputs))
+    needs = set(level.inputs)
+    pairs = candidate_features(
+        spark, data_dir, list(level.inputs), arrays="postcode_array" in needs, tokens="token_freq_array" in needs,
+        centroids=bool(needs & {"lat", "lng"}), vectors=bool(needs & {"vector", "vector_norm2"}))
     return count_matches(pairs, level)
 
 

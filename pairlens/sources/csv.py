@@ -4,28 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from pairlens import schemas
+from pairlens.sources.parquet import SchemaMismatch
 
 
 def read_typed_csv(spark: SparkSession, path: str, declared: StructType = schemas.PERSON_RECORDS,
                    required=schemas.PERSON_REQUIRED):
     """Read header CSV as text, type it by ``declared``; return ``(typed, quarantine)``.
 
-    Lines are read as text (no inference) so each row keeps its raw line; the
-    header line is dropped and fields are parsed with ``from_csv`` into
-    strings, then converted with ``try_cast``. Rows where a required column
-    does not convert go to the quarantine with the raw line; all others are
-    typed output. Empty fields read as null.
+    Columns are found by their names in the header, in any order; a declared
+    column that the header lacks is an error. Fields may hold quoted line
+    breaks. Values are read as strings, then converted with ``try_cast``. Rows
+    where a required column does not convert go to the quarantine, as the CSV
+    line they came from; all others are typed output. Empty fields read as
+    null.
     """
-    text_schema = StructType([StructField(f.name, StringType()) for f in declared.fields])
-    lines = spark.read.text(path)
-    header = ",".join(f.name for f in declared.fields)
-    body = lines.where(F.col("value") != header)
-    parsed = body.select(F.col("value").alias("raw_line"),
-                         F.from_csv(F.col("value"), text_schema.simpleString(), {"mode": "PERMISSIVE"})
-                         .alias("f"))
+    text = spark.read.option("header", True).option("multiLine", True).csv(path)
+    missing = [f.name for f in declared.fields if f.name not in text.columns]
+    if missing:
+        raise SchemaMismatch(f"the header lacks {', '.join(missing)}")
+    parsed = text.select(F.to_csv(F.struct("*")).alias("raw_line"),
+                         F.struct(*[f.name for f in declared.fields]).alias("f"))
     typed_cols = []
     for f in declared.fields:
         raw = F.col("f").getField(f.name)

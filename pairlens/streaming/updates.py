@@ -9,6 +9,7 @@ Unknown ops go to a quarantine through an exactly-once file sink.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +42,10 @@ def current_records(spark: SparkSession, records: DataFrame, work_dir: str) -> D
     """Base records merged with the newest emitted state of every changed id."""
     try:
         emitted = spark.read.parquet(f"{work_dir}/state")
-    except Exception:  # nothing emitted yet: no change has arrived
-        emitted = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        emitted = None  # nothing emitted yet: no change has arrived
     base = latest_copies(records)
     if emitted is None:
         changes = None
