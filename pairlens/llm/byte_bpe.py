@@ -25,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -171,8 +172,8 @@ class Encoder(dict):
         self[pre_token] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+    def encode(self, text: str) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.split(text))), np.int32)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -190,7 +191,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                ids = [np.array(encoder.encode(text), np.int32) for text in part.column(1).to_pylist()]
+                ids = [encoder.encode(text) for text in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))],
@@ -201,16 +202,25 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """(doc_id, ids, decoded): the bytes that every row's ids stand for."""
-    sent = encoded.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary: list[bytes] = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        vocabulary[rank] = token
+    sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        tokens = {rank: token for token, rank in sent.value.items()}
+        tokens = pa.array(sent.value, pa.binary())
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                decoded = [b"".join(map(tokens.__getitem__, ids or ())) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())],
-                                                 ["doc_id", "ids", "decoded"])
+                ids = part.column(1)
+                sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+                # The tokens' bytes lie end to end; only the borders between texts are cut anew.
+                spelled = tokens.take(ids.flatten())
+                ends = np.concatenate([[0], np.cumsum(pc.binary_length(spelled).to_numpy())])
+                borders = ends[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32)
+                decoded = pa.BinaryArray.from_buffers(pa.binary(), part.num_rows, [
+                    None, pa.py_buffer(borders), spelled.buffers()[2] or pa.py_buffer(b"")])
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
