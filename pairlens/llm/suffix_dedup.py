@@ -12,7 +12,8 @@ brought together. Of the ``ANCHOR``-byte strings inside a window of ``length``
 bytes, the one with the smallest hash is the window's anchor; equal windows
 have equal anchors. Consecutive windows with one anchor form a segment. Only
 anchors found in two documents or more matter, and equal segments under one
-anchor are indexed once, with the smallest id that holds them.
+anchor are indexed once, with the smallest id that holds them. An anchor with a
+single such segment has no others to compare it with.
 
 Defined results: a null text counts as empty; texts shorter than ``length``
 lose nothing; matches never cross documents; rows with one id never cut each
@@ -23,13 +24,15 @@ others.
 from __future__ import annotations
 
 import hashlib
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairlens.llm.texts import id_and_text, read_documents, stored
+from pairlens.llm.texts import free_shuffles, id_and_text, read_documents, stored
 
 LENGTH = 50
 ANCHOR = 20
@@ -149,21 +152,25 @@ def earlier_owners(segments: list[bytes], owners: np.ndarray, length: int = LENG
 def _index(batches):
     """Segments sorted by anchor, to the windows of each that an earlier document holds."""
 
-    def settle(rows):
-        anchor, content, segment, owner = zip(*rows)
-        cuts = earlier_owners(list(segment), np.array(owner))
+    def settle(groups):
+        several = [row for group in groups if len(group) > 1 for row in group]
+        cuts = [[]] * (sum(map(len, groups)) - len(several))
+        if several:
+            cuts += [c.ravel() for c in earlier_owners([r[2] for r in several], np.array([r[3] for r in several]))]
+        anchor, content, _, owner = zip(*[group[0] for group in groups if len(group) == 1] + several)
         return pa.RecordBatch.from_arrays(
             [pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), pa.array(owner, pa.int64()),
-             pa.array([c.ravel() for c in cuts], pa.list_(pa.int32()))], ["anchor", "content", "owner", "cuts"])
+             pa.array(cuts, pa.list_(pa.int32()))], ["anchor", "content", "owner", "cuts"])
 
+    rows = (row for batch in batches for start in range(0, batch.num_rows, 1024)
+            for row in zip(*(column.to_pylist() for column in batch.slice(start, 1024).columns)))
     held, size = [], 0
-    for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if size >= INDEX_BYTES and row[0] != held[-1][0]:
-                yield settle(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[2])
+    for _, group in groupby(rows, key=itemgetter(0)):
+        held.append(list(group))
+        size += sum(len(row[2]) for row in held[-1])
+        if size >= INDEX_BYTES:
+            yield settle(held)
+            held, size = [], 0
     if held:
         yield settle(held)
 
@@ -201,21 +208,29 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             raws = [text.encode("utf-8", "surrogatepass") for text in batch.column(2).to_pylist()]
             found = [anchors(raw) for raw in raws]
             offsets = pa.array(np.cumsum([0] + [len(a) for a, _ in found]), pa.int32())
-            ends = [np.append(s[1:], len(raw) - LENGTH + 1) if len(s) else s for (_, s), raw in zip(found, raws)]
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(c)).cast(kind)) for c, kind in (
-                ([a.view(np.int64) for a, _ in found], pa.int64()), ([s for _, s in found], pa.int32()),
-                (ends, pa.int32()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists],
-                                             ["row", "doc_id", "anchor", "start", "end"])
-
-    runs = stored(docs.mapInArrow(
-        run_arrays, "row long, doc_id long, anchor array<long>, start array<int>, end array<int>"), "anchor_runs")
+            # One start more than anchors: where the last run ends.
+            starts = [np.append(s, max(0, len(raw) - LENGTH + 1)) for (_, s), raw in zip(found, raws)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1),
+                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([a for a, _ in found]).view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) + offsets.to_numpy()),
+                                         pa.array(np.concatenate(starts).astype(np.int32)))],
+                ["row", "doc_id", "anchor", "start"])
+
+    spark = docs.sparkSession
+    runs = stored(docs.mapInArrow(run_arrays, "row long, doc_id long, anchor array<long>, start array<int>"),
+                  "anchor_runs")
     shared = stored(runs.select("doc_id", F.explode("anchor").alias("anchor")).groupBy("anchor")
                     .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                     .where("low < high").select("anchor"), "shared_anchors")
-    each = (runs.select("row", F.explode(F.arrays_zip("anchor", "start", "end")).alias("run"))
-            .join(shared.hint("shuffle_hash"), F.col("run.anchor") == shared["anchor"], "left_semi"))
-    by_text = stored(each.groupBy("row").agg(F.collect_set("run").alias("runs")), "shared_runs")
+    free_shuffles(spark)
+    each = (runs.select("row", "start", F.posexplode("anchor").alias("at", "anchor"))
+            .select("row", "anchor", F.get("start", F.col("at")).alias("start"),
+                    F.get("start", F.col("at") + 1).alias("end"))
+            .join(shared.hint("shuffle_hash"), "anchor", "left_semi"))
+    by_text = stored(each.groupBy("row").agg(F.collect_set(F.struct("anchor", "start", "end")).alias("runs")),
+                     "shared_runs")
+    free_shuffles(spark)
     with_text = docs.join(by_text.hint("shuffle_hash"), "row").select("row", "doc_id", "text", "runs")
 
     def cut(batches):
@@ -229,9 +244,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     segments = stored(with_text.mapInArrow(cut, "row long, doc_id long, anchor long, start int, segment binary")
                       .withColumn("content", F.xxhash64("segment")), "segments")
+    free_shuffles(spark)
     distinct = segments.groupBy("anchor", "content", "segment").agg(F.min("doc_id").alias("owner"))
     indexed = stored(distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _index, "anchor long, content long, owner long, cuts array<int>"), "segment_index")
+    free_shuffles(spark)
     windows = F.when(F.col("doc_id") > F.col("owner"), F.array(F.struct(
         F.lit(0).alias("low"), (F.octet_length("segment") - LENGTH + 1).alias("high")))).otherwise(
         F.transform(F.sequence(F.lit(0), F.size("cuts") - 2, F.lit(2)),
@@ -249,6 +266,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = id_and_text(docs).select(F.xxhash64("doc_id", "text").alias("row"),
                                      F.coalesce("doc_id", F.lit(NAMELESS)).alias("doc_id"), "text")
     cuts = stored(repeated_spans(texts), "repeated_spans")
+    free_shuffles(docs.sparkSession)
     joined = texts.join(cuts.hint("shuffle_hash"), "row", "left").select("doc_id", "text", "cuts")
 
     def run(batches):

@@ -6,6 +6,7 @@ columns of a table, whatever their names, never meet an operator's own.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -70,5 +71,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once the driver has collected the plans they belong to as
+    garbage, which may otherwise take until long after the job.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
