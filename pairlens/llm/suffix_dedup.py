@@ -10,10 +10,11 @@ at ``length``, and suffixes not told apart by then share a string that long.
 No single transform could hold a large corpus, so equal strings are first
 brought together. Of the ``ANCHOR``-byte strings inside a window of ``length``
 bytes, the one with the smallest hash is the window's anchor; equal windows
-have equal anchors. Consecutive windows with one anchor form a segment. Only
-anchors found in two documents or more matter, and equal segments under one
-anchor are indexed once, with the smallest id that holds them. An anchor with a
-single such segment has no others to compare it with.
+have equal anchors. Consecutive windows with one anchor form a segment. Copies
+of a whole text are set aside first: the text is looked at once, for the smallest
+id that holds it. Only anchors found in two texts or more matter, and equal
+segments under one anchor are indexed once, again with their smallest id. An
+anchor with a single such segment has no others to compare it with.
 
 Defined results: a null text counts as empty; texts shorter than ``length``
 lose nothing; matches never cross documents; rows with one id never cut each
@@ -29,8 +30,9 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from pairlens.llm.texts import free_shuffles, id_and_text, read_documents, stored
 
@@ -152,22 +154,19 @@ def earlier_owners(segments: list[bytes], owners: np.ndarray, length: int = LENG
 def _index(batches):
     """Segments sorted by anchor, to the windows of each that an earlier document holds."""
 
-    def settle(groups):
-        several = [row for group in groups if len(group) > 1 for row in group]
-        cuts = [[]] * (sum(map(len, groups)) - len(several))
-        if several:
-            cuts += [c.ravel() for c in earlier_owners([r[2] for r in several], np.array([r[3] for r in several]))]
-        anchor, content, _, owner = zip(*[group[0] for group in groups if len(group) == 1] + several)
+    def settle(rows):
+        anchor, content, segments, owner = zip(*rows)
+        cuts = [c.ravel() for c in earlier_owners(segments, np.array(owner))]
         return pa.RecordBatch.from_arrays(
             [pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), pa.array(owner, pa.int64()),
-             pa.array(cuts, pa.list_(pa.int32()))], ["anchor", "content", "owner", "cuts"])
+             pa.array(cuts, pa.list_(pa.int32()))], ["anchor", "content", "first_owner", "cuts"])
 
-    rows = (row for batch in batches for start in range(0, batch.num_rows, 1024)
-            for row in zip(*(column.to_pylist() for column in batch.slice(start, 1024).columns)))
+    rows = (row for batch in _small_batches(batches, 1024) for row in zip(*(c.to_pylist() for c in batch.columns)))
     held, size = [], 0
     for _, group in groupby(rows, key=itemgetter(0)):
-        held.append(list(group))
-        size += sum(len(row[2]) for row in held[-1])
+        group = list(group)
+        held += group
+        size += sum(len(row[2]) for row in group)
         if size >= INDEX_BYTES:
             yield settle(held)
             held, size = [], 0
@@ -175,14 +174,6 @@ def _index(batches):
         yield settle(held)
 
 
-def _segments(rows):
-    """Cut each document's shared runs out of its text."""
-    for row, doc_id, text, runs in rows:
-        raw = text.encode("utf-8", "surrogatepass")
-        for run in runs:
-            yield row, doc_id, run["anchor"], run["start"], raw[run["start"]:run["end"] + LENGTH - 1]
-
-
 def _removed(raw: bytes, cuts: list[dict] | None) -> tuple[int, int, str]:
     """(bytes removed, maximal removed runs, digest of the rest)."""
     spans, digest, at, removed = 0, hashlib.sha256(), 0, 0
@@ -197,91 +188,158 @@ def _removed(raw: bytes, cuts: list[dict] | None) -> tuple[int, int, str]:
     return removed, spans, digest.hexdigest()
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(row, cuts): per text that loses bytes, the (start, end) ranges to cut, in bytes, overlapping ones included.
-
-    ``docs`` has (row, doc_id, text), where equal rows have equal ``row``.
+def _small_batches(batches, rows: int = 256):
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def _anchor_rows(batches):
+    """(anchor, key) of every run of every text."""
+    for batch in _small_batches(batches):
+        found = [anchors(text.encode("utf-8", "surrogatepass"))[0] for text in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(found).view(np.int64)),
+             pa.array(np.repeat(batch.column(0).to_numpy(), [len(a) for a in found]))], ["anchor", "key"])
+
+
+def _shared_rows(batches):
+    """Of (anchor, key) rows in order, those whose anchor some other key has too, each once."""
+    anchor, key, paired = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+
+    def rows(keep):
+        return pa.RecordBatch.from_arrays([pa.array(anchor[keep]), pa.array(key[keep])], ["anchor", "key"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        anchor = np.concatenate([anchor, batch.column(0).to_numpy()])
+        key = np.concatenate([key, batch.column(1).to_numpy()])
+        fresh = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (key[1:] != key[:-1])])
+        anchor, key = anchor[fresh], key[fresh]
+        same = anchor[1:] == anchor[:-1]
+        before = np.concatenate([[paired], same])
+        yield rows(np.flatnonzero(before[:-1] | same))
+        # The last row waits for its successor.
+        anchor, key, paired = anchor[-1:], key[-1:], bool(before[-1])
+    if paired:
+        yield rows(slice(None))
+
+
+def _runs(batches):
+    """Where each text's segments under a shared anchor lie, and a digest of each."""
+    for batch in _small_batches(batches):
+        parts, contents = [], []
+        for key, owner, text, shared in zip(*(column.to_pylist() for column in batch.columns)):
+            raw = text.encode("utf-8", "surrogatepass")
+            anchor, start = anchors(raw)
+            end = np.append(start[1:], len(raw) - LENGTH + 1) + LENGTH - 1
+            hit = np.isin(anchor.view(np.int64), np.array(shared, np.int64))
+            anchor, start, end = anchor.view(np.int64)[hit], start[hit], end[hit]
+            parts.append((np.full(len(start), key), np.full(len(start), owner), anchor, start, end - start))
+            contents += [xxh3_64_intdigest(raw[i:j]) for i, j in zip(start.tolist(), end.tolist())]
+        columns = [np.concatenate(column) for column in zip(*parts)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(
+                [*columns, np.array(contents, np.uint64).view(np.int64)],
+                [pa.int64()] * 3 + [pa.int32()] * 2 + [pa.int64()])],
+            ["key", "owner", "anchor", "start", "size", "content"])
+
+
+def _segments(batches):
+    """Cut the listed segments out of each text."""
+    for batch in _small_batches(batches):
+        rows = []
+        for text, wanted in zip(*(column.to_pylist() for column in batch.columns)):
+            raw = text.encode("utf-8", "surrogatepass")
+            rows += [(w["anchor"], w["content"], raw[w["start"]:w["start"] + w["size"]], w["first_owner"])
+                     for w in wanted]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.int64()))],
+            ["anchor", "content", "segment", "first_owner"])
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """(key, owner, text): every text once, with the smallest id that holds it; stored, so that keys last."""
+    return stored(docs.groupBy("text").agg(F.min("doc_id").alias("owner"))
+                  .select(F.monotonically_increasing_id().alias("key"), "owner", "text"), "distinct_texts")
+
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """(key, cuts): per text that loses bytes, the (start, end) ranges to cut, in bytes, overlapping ones included.
+
+    ``texts`` has (key, owner, text), as ``distinct_texts`` gives them.
     """
-
-    def run_arrays(batches):
-        for batch in batches:
-            raws = [text.encode("utf-8", "surrogatepass") for text in batch.column(2).to_pylist()]
-            found = [anchors(raw) for raw in raws]
-            offsets = pa.array(np.cumsum([0] + [len(a) for a, _ in found]), pa.int32())
-            # One start more than anchors: where the last run ends.
-            starts = [np.append(s, max(0, len(raw) - LENGTH + 1)) for (_, s), raw in zip(found, raws)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1),
-                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([a for a, _ in found]).view(np.int64))),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) + offsets.to_numpy()),
-                                         pa.array(np.concatenate(starts).astype(np.int32)))],
-                ["row", "doc_id", "anchor", "start"])
-
-    spark = docs.sparkSession
-    runs = stored(docs.mapInArrow(run_arrays, "row long, doc_id long, anchor array<long>, start array<int>"),
-                  "anchor_runs")
-    shared = stored(runs.select("doc_id", F.explode("anchor").alias("anchor")).groupBy("anchor")
-                    .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                    .where("low < high").select("anchor"), "shared_anchors")
+    spark = texts.sparkSession
+    shared = stored(texts.select("key", "text").mapInArrow(_anchor_rows, "anchor long, key long")
+                    .repartition("anchor").sortWithinPartitions("anchor", "key")
+                    .mapInArrow(_shared_rows, "anchor long, key long")
+                    .groupBy("key").agg(F.collect_list("anchor").alias("shared")), "shared_anchors")
     free_shuffles(spark)
-    each = (runs.select("row", "start", F.posexplode("anchor").alias("at", "anchor"))
-            .select("row", "anchor", F.get("start", F.col("at")).alias("start"),
-                    F.get("start", F.col("at") + 1).alias("end"))
-            .join(shared.hint("shuffle_hash"), "anchor", "left_semi"))
-    by_text = stored(each.groupBy("row").agg(F.collect_set(F.struct("anchor", "start", "end")).alias("runs")),
-                     "shared_runs")
+    runs = stored(texts.join(shared.hint("shuffle_hash"), "key").select("key", "owner", "text", "shared").mapInArrow(
+        _runs, "key long, owner long, anchor long, start int, size int, content long"), "shared_runs")
     free_shuffles(spark)
-    with_text = docs.join(by_text.hint("shuffle_hash"), "row").select("row", "doc_id", "text", "runs")
-
-    def cut(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = list(_segments(zip(*(c.to_pylist() for c in batch.slice(start, 256).columns))))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                        pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                        ["row", "doc_id", "anchor", "start", "segment"])
-
-    segments = stored(with_text.mapInArrow(cut, "row long, doc_id long, anchor long, start int, segment binary")
-                      .withColumn("content", F.xxhash64("segment")), "segments")
+    # One row per segment, with a place to read it from. Both parts of the place are of one row, as neither is null.
+    segments = stored(runs.groupBy("anchor", "content").agg(
+        F.min("owner").alias("first_owner"), F.first("key").alias("key"), F.first("start").alias("start"),
+        F.first("size").alias("size"))
+        .withColumn("compared", F.count("*").over(Window.partitionBy("anchor")) > 1), "segments")
     free_shuffles(spark)
-    distinct = segments.groupBy("anchor", "content", "segment").agg(F.min("doc_id").alias("owner"))
-    indexed = stored(distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _index, "anchor long, content long, owner long, cuts array<int>"), "segment_index")
+    wanted = segments.where("compared").groupBy("key").agg(
+        F.collect_list(F.struct("anchor", "content", "start", "size", "first_owner")).alias("wanted"))
+    indexed = stored(texts.join(wanted.hint("shuffle_hash"), "key").select("text", "wanted")
+                     .mapInArrow(_segments, "anchor long, content long, segment binary, first_owner long")
+                     .repartition("anchor").sortWithinPartitions("anchor")
+                     .mapInArrow(_index, "anchor long, content long, first_owner long, cuts array<int>"),
+                     "segment_index")
     free_shuffles(spark)
-    windows = F.when(F.col("doc_id") > F.col("owner"), F.array(F.struct(
-        F.lit(0).alias("low"), (F.octet_length("segment") - LENGTH + 1).alias("high")))).otherwise(
+    alone = segments.where("not compared").select("anchor", "content", "first_owner",
+                                                  F.array().cast("array<int>").alias("cuts"))
+    later = F.col("owner") > F.col("first_owner")
+    windows = F.when(later, F.array(F.struct(
+        F.lit(0).alias("low"), (F.col("size") - LENGTH + 1).alias("high")))).otherwise(
         F.transform(F.sequence(F.lit(0), F.size("cuts") - 2, F.lit(2)),
                     lambda k: F.struct(F.get("cuts", k).alias("low"), F.get("cuts", k + 1).alias("high"))))
-    return (segments.join(indexed, ["anchor", "content"])
-            .where((F.col("doc_id") > F.col("owner")) | (F.size("cuts") > 0))
-            .select("row", "start", F.explode(windows).alias("w"))
-            .groupBy("row").agg(F.collect_set(F.struct(
+    return (runs.join(indexed.union(alone), ["anchor", "content"])
+            .where(later | (F.size("cuts") > 0))
+            .select("key", "start", F.explode(windows).alias("w"))
+            .groupBy("key").agg(F.collect_set(F.struct(
                 (F.col("start") + F.col("w.low")).alias("start"),
                 (F.col("start") + F.col("w.high") + LENGTH - 1).alias("end"))).alias("cuts")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of every document."""
-    texts = id_and_text(docs).select(F.xxhash64("doc_id", "text").alias("row"),
-                                     F.coalesce("doc_id", F.lit(NAMELESS)).alias("doc_id"), "text")
+    spark = docs.sparkSession
+    rows = id_and_text(docs).select(F.coalesce("doc_id", F.lit(NAMELESS)).alias("doc_id"), "text")
+    texts = distinct_texts(rows)
+    free_shuffles(spark)
     cuts = stored(repeated_spans(texts), "repeated_spans")
-    free_shuffles(docs.sparkSession)
-    joined = texts.join(cuts.hint("shuffle_hash"), "row", "left").select("doc_id", "text", "cuts")
-
-    def run(batches):
-        for batch in batches:
-            rows = []
-            for start in range(0, batch.num_rows, 256):
-                for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.slice(start, 256).columns)):
-                    raw = text.encode("utf-8", "surrogatepass")
-                    rows.append((None if doc_id == NAMELESS else doc_id, len(raw), *_removed(raw, spans)))
-            if rows:
+    free_shuffles(spark)
+
+    def cut(batches):
+        for batch in _small_batches(batches):
+            done = [(owner, hashlib.sha256(raw).hexdigest(), *_removed(raw, spans)) for owner, raw, spans in (
+                (owner, text.encode("utf-8", "surrogatepass"), spans)
+                for owner, text, spans in zip(*(column.to_pylist() for column in batch.columns)))]
+            if done:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.string()])],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                    [pa.array(c, t) for c, t in zip(zip(*done), (
+                        pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()))],
+                    ["owner", "sha256", "n_removed", "n_spans", "kept_sha256"])
 
-    return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    per_text = stored(texts.join(cuts.hint("shuffle_hash"), "key", "left").select("owner", "text", "cuts").mapInArrow(
+        cut, "owner long, sha256 string, n_removed long, n_spans long, kept_sha256 string"), "cut_texts")
+    free_shuffles(spark)
+    # A later copy of a whole text loses all of it, if it is long enough to hold a window.
+    copy = (F.col("doc_id") > F.col("owner")) & (F.col("n_bytes") >= LENGTH)
+    return (rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+                        F.sha2("text", 256).alias("sha256"))
+            .join(per_text, "sha256")
+            .select(F.nullif("doc_id", F.lit(NAMELESS)).alias("doc_id"), "n_bytes",
+                    F.when(copy, F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
+                    F.when(copy, F.lit(1)).otherwise(F.col("n_spans")).cast("long").alias("n_spans"),
+                    F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.col("kept_sha256")).alias("kept_sha256")))
 
 
 def document_removals(spark: SparkSession, data_dir: str) -> DataFrame:
