@@ -68,5 +68,41 @@ def em_weights(patterns, comparisons, max_iter: int = 200, tol: float = 1e-9, pr
     return lam, out
 
 
+def smoothed_em(counts: dict[tuple, int], start: list[dict[int, tuple[float, float]]], share: float = 0.1,
+                tolerance: float = 1e-8):
+    """Share of matches, and (m, u) by level for each comparison, from pairs counted per agreement pattern.
+
+    One pair is added to every level, so that no probability is ever zero.
+    Runs until no value moves by more than ``tolerance``.
+    """
+    if not counts:
+        return share, start
+    total = sum(counts.values())
+    while True:
+        sums = [{level: [1.0, 1.0] for level in levels} for levels in start]
+        matched = 0.0
+        for pattern, pairs in counts.items():
+            match, other = share, 1 - share
+            for levels, level in zip(start, pattern):
+                m, u = levels.get(level, (1.0, 1.0))
+                match, other = match * m, other * u
+            p = match / (match + other)
+            matched += pairs * p
+            for level_sums, level in zip(sums, pattern):
+                if level in level_sums:
+                    level_sums[level][0] += pairs * p
+                    level_sums[level][1] += pairs * (1 - p)
+        fitted = []
+        for level_sums in sums:
+            all_m, all_u = map(sum, zip(*level_sums.values()))
+            fitted.append({level: (m / all_m, u / all_u) for level, (m, u) in level_sums.items()})
+        moved = max(abs(matched / total - share), *(
+            abs(new - old) for after, before in zip(fitted, start)
+            for level in after for new, old in zip(after[level], before[level])))
+        share, start = matched / total, fitted
+        if moved <= tolerance:
+            return share, start
+
+
 def match_weight(m: float, u: float) -> float:
     return math.log2(m / u) if m > 0 and u > 0 else float("nan")

@@ -19,6 +19,8 @@ from pairlens.operators.records import latest_copies
 BROADCAST_SAMPLE_ROWS = 200_000
 # Target rows per output partition of a cross join.
 PAIRS_PER_PARTITION = 500_000
+# Slices by id that a key's rows are counted in.
+ID_SLICES = 64
 
 
 def sample_key(seed, key: str = "unique_id") -> Column:
@@ -162,12 +164,15 @@ def salted_self_join_pairs(keyed: DataFrame, key_cols, id_col: str = "unique_id"
     buckets by a hash of the id; bucket pairs (i, j), i <= j, are joined in
     separate tasks, so a key holding a third of all rows still spreads its
     m(m-1)/2 output pairs over s(s+1)/2 tasks instead of one. Each row is
-    replicated s times, once per bucket pair it belongs to. Group sizes come
-    from a partial-aggregated count per key.
+    replicated s times, once per bucket pair it belongs to. Rows learn their
+    group's size through a count per key and slice of the ids, so no join ever
+    brings a whole key together.
     """
     key_cols = list(key_cols)
-    sizes = keyed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_m"))
-    salted = (keyed.join(sizes.where(F.col("_m") > 1), key_cols, "inner")
+    sliced = keyed.withColumn("_slice", F.pmod(F.hash(F.col(id_col)), F.lit(ID_SLICES)))
+    slices = sliced.groupBy(*key_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = slices.groupBy(*key_cols).agg(F.sum("_n").alias("_m")).where(F.col("_m") > 1)
+    salted = (sliced.join(slices.drop("_n").join(sizes, key_cols), [*key_cols, "_slice"])
               .withColumn("_s", F.greatest(F.lit(1), F.ceil(F.col("_m") / target_group)).cast("int"))
               .withColumn("_b", F.pmod(F.xxhash64(F.col(id_col)), F.col("_s")).cast("int")))
     # A row in bucket b meets bucket c on the side that keeps (low, high) ordered.

@@ -154,12 +154,14 @@ def geo_blocked_pairs(spark, data_dir, threshold=5.0, radius_km=C.EARTH_RADIUS_K
     return joined.select("postcode_l", "postcode_r", km.alias("km")).where(F.col("km") <= threshold)
 
 
-def _pattern_pairs(spark, data_dir) -> DataFrame:
+def pattern_pairs(spark, data_dir) -> DataFrame:
+    """Clean pairs with their agreement levels; -1 where a side has no value."""
     pairs = clean_pair_features(spark, data_dir, ["full_name", "dob", "postcode_fake", "cluster"])
     jw = jaro_winkler_udf("full_name_l", "full_name_r")
     dl, dr = C.strict_date("dob_l"), C.strict_date("dob_r")
     gap = C.abs_day_diff(dl, dr)
     return pairs.withColumn("_jw", jw).select(
+        "unique_id_l", "unique_id_r",
         F.when(F.col("full_name_l").isNull() | F.col("full_name_r").isNull(), -1)
         .when(F.col("full_name_l") == F.col("full_name_r"), 2)
         .when(F.col("_jw") >= 0.9, 1).otherwise(0).cast("int").alias("name_level"),
@@ -173,7 +175,7 @@ def _pattern_pairs(spark, data_dir) -> DataFrame:
 
 def comparison_pattern_counts(spark, data_dir):
     """Clean pairs per (name, dob, postcode) agreement pattern, with same-cluster counts."""
-    return (_pattern_pairs(spark, data_dir).groupBy("name_level", "dob_level", "postcode_level")
+    return (pattern_pairs(spark, data_dir).groupBy("name_level", "dob_level", "postcode_level")
             .agg(F.count(F.lit(1)).alias("pairs"), F.count_if("_match").alias("matches")))
 
 
