@@ -39,7 +39,7 @@ from pairlens.llm.texts import free_shuffles, id_and_text, read_documents, store
 LENGTH = 50
 ANCHOR = 20
 SEPARATOR = 255                         # occurs in no UTF-8 text and sorts last
-INDEX_BYTES = 4_000_000
+INDEX_BYTES = 250_000                   # small enough to stay in a processor's cache
 NAMELESS = (1 << 63) - 1
 
 
@@ -85,12 +85,17 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = first[order]
     rank = np.empty(len(text), np.int64)
     rank[order] = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]]))
+    bits = len(text).bit_length()
     for known in (8, 16, 32):
         after = np.zeros(len(text), np.int64)
         after[:-known] = rank[known:] + 1
-        both = rank << 32 | after
-        order = np.argsort(both)
-        keys = both[order]
+        if 3 * bits < 64:               # sorting values with their places inside is faster than argsort
+            both = np.sort((rank << bits | after) << bits | np.arange(len(text)))
+            order, keys = both & (1 << bits) - 1, both >> bits
+        else:
+            both = rank << 32 | after
+            order = np.argsort(both)
+            keys = both[order]
         rank[order] = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]]))
     return order, first[order]
 
