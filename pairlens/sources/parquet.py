@@ -15,6 +15,8 @@ from pairlens.config import default_partitions
 log = logging.getLogger("pairlens")
 
 MAX_ROWS_PER_FILE = 1_000_000
+# Stored types that Parquet readers widen to a declared one without loss.
+WIDENED = {("int", "bigint"), ("float", "double")}
 
 
 class SchemaMismatch(ValueError):
@@ -22,14 +24,15 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(actual: StructType, declared: StructType) -> None:
-    """Fail, naming the column, when a declared column is missing or typed differently."""
+    """Fail, naming the column, when a declared column is missing or can't be read as declared."""
     found = {f.name: f.dataType for f in actual.fields}
     for f in declared.fields:
         if f.name not in found:
             raise SchemaMismatch(f"column {f.name!r} is missing (declared {f.dataType.simpleString()})")
-        if found[f.name] != f.dataType:
+        stored, wanted = found[f.name].simpleString(), f.dataType.simpleString()
+        if found[f.name] != f.dataType and (stored, wanted) not in WIDENED:
             raise SchemaMismatch(
-                f"column {f.name!r} is {found[f.name].simpleString()}, declared {f.dataType.simpleString()}")
+                f"column {f.name!r} is {stored}, declared {wanted}")
 
 
 def load_checked_parquet(spark: SparkSession, path: str, declared: StructType = schemas.PERSON_RECORDS,

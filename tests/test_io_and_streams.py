@@ -6,11 +6,12 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from pairlens.plans import io, records, streams
 from pairlens.sources import tables as T
 from pairlens.sources.csv import read_typed_csv, write_records_csv
-from pairlens.sources.parquet import write_pair_table
+from pairlens.sources.parquet import SchemaMismatch, load_checked_parquet, write_pair_table
 
 
 def _rows(df):
@@ -82,3 +83,13 @@ def test_score_new_candidate_pairs_restart_adds_nothing(spark, odd_dir, scratch_
     again = _rows(streams.score_new_candidate_pairs(spark, odd_dir, work_dir=work))
     assert first == again
     assert len({r[0] for r in first}) == len(first)
+
+
+def test_narrower_numbers_are_read_as_declared(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "narrow")
+    spark.createDataFrame([(7, 0.5)], "id int, x float").write.parquet(target)
+    declared = spark.createDataFrame([], "id long, x double").schema
+    df = load_checked_parquet(spark, target, declared, required=["id"], name=None)
+    assert df.schema == declared and [tuple(r) for r in df.collect()] == [(7, 0.5)]
+    with pytest.raises(SchemaMismatch, match="'x'"):
+        load_checked_parquet(spark, target, spark.createDataFrame([], "id long, x int").schema, required=[], name=None)
