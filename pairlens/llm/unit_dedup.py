@@ -1,23 +1,24 @@
-"""Substring dedup by hashing lines, and the sentences of longer lines.
+"""Substring dedup by hashing lines, and the sentences of lines that stay.
 
-A text is cut into units at line breaks and, because passages are also pasted
-into the middle of a line, at the ends of sentences. Units are normalised
-(letters A to Z in lower case, white space runs as one space) and hashed. Of
-all occurrences of a unit in the corpus the first stays, by document id and
-then by position; the others are removed, with their original positions and
-the place of the occurrence that stays.
+Every line is normalised (letters A to Z in lower case, white space runs as one
+space) and hashed, however short. Because passages are also pasted into the
+middle of a line, the sentences of a line are hashed too. Of all occurrences of
+a line or sentence in the corpus the first stays, by document id and then by
+position; the others are removed, with their original positions and the place of
+the first. Sentences only count in lines that are not removed as wholes.
 
-Units under ``min_words`` words repeat by chance and are never removed.
+Sentences under ``min_words`` words repeat by chance and are never removed on
+their own. In scripts written without spaces two characters count as a word.
 
 The first occurrence of each repeated unit is written out before units are
 joined to it, so that both sides of the join are shuffled for it alone and
 adaptive execution can split a unit that a large part of all documents share.
 
-Defined results: null and empty texts have no units; a unit repeated inside one
-document counts like any other repeat; repeated rows, which share their
-positions, keep one copy per position between them and are not cut against
-themselves; rows without an id rank last; documents that lose nothing are not
-listed.
+Defined results: null and empty texts and blank lines have no units; a unit
+repeated inside one document counts like any other repeat; repeated rows, which
+share their positions, keep one copy per position between them and are not cut
+against themselves; rows without an id rank last; documents that lose nothing
+are not listed.
 """
 
 from __future__ import annotations
@@ -30,28 +31,53 @@ from pyspark.sql import functions as F
 
 from pairlens.llm.texts import id_and_text, map_texts, read_documents, stored
 
-UNIT = re.compile(r"[^\s](?:[^\n.!?]|[.!?](?!\s))*[.!?]*")
+LINE = re.compile(r"\S(?:[^\n]*\S)?")
+# Full-width marks end a sentence without white space after them; closing quotes and brackets still belong to it.
+SENTENCE = re.compile(r"\S(?:[^\n.!?。！？]|[.!?](?!\s))*[.!?。！？]*[」』”’）]*")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
-def units_of(text: str, min_words: int) -> list[tuple[int, int, bytes]]:
-    """(start, end, digest) of every unit of at least ``min_words`` words."""
+def _words(unit: str) -> list[bytes]:
+    return unit.encode("utf-8", "surrogatepass").lower().split()
+
+
+def lines_of(text: str, min_words: int) -> list[tuple[int, int, bytes, list[tuple[int, int, bytes]]]]:
+    """(start, end, digest, sentences) of every line; sentences are (start, end, digest), none if the line is one."""
     found = []
-    for match in UNIT.finditer(text):
-        words = match[0].encode("utf-8", "surrogatepass").lower().split()
-        if len(words) >= min_words:
-            found.append((match.start(), match.end(), xxhash.xxh3_128_digest(b" ".join(words))))
+    for line in LINE.finditer(text):
+        sentences = []
+        for match in SENTENCE.finditer(text, *line.span()):
+            if match.span() == line.span():
+                break
+            words = _words(match[0])
+            unspaced = 0 if match[0].isascii() else len(UNSPACED.findall(match[0]))
+            if len(words) + unspaced // 2 >= min_words:
+                sentences.append((*match.span(), xxhash.xxh3_128_digest(b" ".join(words))))
+        found.append((*line.span(), xxhash.xxh3_128_digest(b" ".join(_words(line[0]))), sentences))
     return found
 
 
 def repeated_units(docs: DataFrame, min_words: int = 6) -> DataFrame:
-    """(doc_id, start, end, kept_doc_id, kept_start) of every unit to remove."""
-    units = stored(map_texts(
-        id_and_text(docs), lambda rows: ((i, *unit) for i, text in rows for unit in units_of(text, min_words)),
-        "doc_id long, start int, end int, digest binary"), "text_units")
-    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "start")
-    first = stored(units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    """(doc_id, start, end, kept_doc_id, kept_start) of every line and sentence to remove; none overlap."""
+    lines = stored(map_texts(
+        id_and_text(docs), lambda rows: ((i, *line) for i, text in rows for line in lines_of(text, min_words)),
+        "doc_id long, start int, end int, digest binary, sentences array<struct<start:int,end:int,digest:binary>>"),
+        "text_lines").withColumn("line", F.col("start"))
+    # By line before position: a removed line then never holds the first occurrence of a sentence.
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "line", "start")
+
+    def inside(frame: DataFrame) -> DataFrame:
+        return frame.select("doc_id", "line", F.explode("sentences").alias("s")).select("doc_id", "line", "s.*")
+
+    whole = lines.select("doc_id", "line", "start", "end", "digest")
+    first = stored(whole.union(inside(lines)).groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                    .where("first != last").select("digest", "first"), "first_units")
-    return (units.join(first, "digest").where(place != F.col("first"))
+    staying = (lines.where(F.size("sentences") > 0).join(first, "digest", "left")
+               .where(F.col("first").isNull() | (place == F.col("first"))).drop("first"))
+    return (whole.join(first, "digest").unionByName(inside(staying).join(first, "digest"))
+            .where(place != F.col("first"))
             .select("doc_id", "start", "end", F.col("first.doc_id").alias("kept_doc_id"),
                     F.col("first.start").alias("kept_start")))
 
