@@ -16,6 +16,11 @@ id that holds it. Only anchors found in two texts or more matter, and equal
 segments under one anchor are indexed once, again with their smallest id. An
 anchor with a single such segment has no others to compare it with.
 
+Where a passage was pasted into many texts, its borders give one anchor as many
+segments as there are texts. Anchors whose segments exceed an index block are
+therefore not indexed: each window of their segments is looked up on its own,
+for the smallest id that holds it, so that no task has to hold them together.
+
 Defined results: a null text counts as empty; texts shorter than ``length``
 lose nothing; matches never cross documents; rows with one id never cut each
 other, so repeated rows are treated alike; a row without an id ranks after all
@@ -25,14 +30,14 @@ others.
 from __future__ import annotations
 
 import hashlib
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from pairlens.llm.texts import free_shuffles, id_and_text, read_documents, stored
 
@@ -264,6 +269,40 @@ def _segments(batches):
             ["anchor", "content", "segment", "first_owner"])
 
 
+def _windows(batches):
+    """Every window of each text's listed segments, by its digest."""
+    rows = ((anchor, content, owner, at, xxh3_128_digest(segment[at:at + LENGTH]))
+            for batch in _segments(batches)
+            for anchor, content, segment, owner in zip(*(column.to_pylist() for column in batch.columns))
+            for at in range(len(segment) - LENGTH + 1))
+    for part in batched(rows, 10_000):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*part), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
+            ["anchor", "content", "first_owner", "at", "window"])
+
+
+def _located(segments: DataFrame) -> DataFrame:
+    """(key, wanted): per text, the segments to cut out of it."""
+    return segments.groupBy("key").agg(
+        F.collect_list(F.struct("anchor", "content", "start", "size", "first_owner")).alias("wanted"))
+
+
+def compare_windows(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """What ``_index`` gives for these segments, from one row per window instead of one list per anchor."""
+    windows = stored(texts.join(_located(segments), "key").select("text", "wanted").mapInArrow(
+        _windows, "anchor long, content long, first_owner long, at int, window binary"), "segment_windows")
+    least = stored(windows.groupBy("window").agg(F.min("first_owner").alias("least"), F.max("first_owner").alias("most"))
+                   .where("least < most").select("window", "least"), "window_owners")
+    # Runs of neighbouring windows become (from, to); no run touches the next, so sorting keeps the two together.
+    first = F.filter("places", lambda at, k: F.coalesce(F.get("places", k - 1) < at - 1, F.lit(True)))
+    last = F.filter("places", lambda at, k: F.coalesce(F.get("places", k + 1) > at + 1, F.lit(True)))
+    cuts = (windows.join(least, "window").where("first_owner > least")
+            .groupBy("anchor", "content").agg(F.sort_array(F.collect_list("at")).alias("places"))
+            .select("anchor", "content", F.sort_array(F.concat(first, F.transform(last, lambda at: at + 1))).alias("cuts")))
+    return (segments.select("anchor", "content", "first_owner").join(cuts, ["anchor", "content"], "left")
+            .withColumn("cuts", F.coalesce("cuts", F.array().cast("array<int>"))))
+
+
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """(key, owner, text): every text once, with the smallest id that holds it; stored, so that keys last."""
     return stored(docs.groupBy("text").agg(F.min("doc_id").alias("owner"))
@@ -285,19 +324,24 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         _runs, "key long, owner long, anchor long, start int, size int, content long"), "shared_runs")
     free_shuffles(spark)
     # One row per segment, with a place to read it from. Both parts of the place are of one row, as neither is null.
+    under_anchor = Window.partitionBy("anchor")
     segments = stored(runs.groupBy("anchor", "content").agg(
         F.min("owner").alias("first_owner"), F.first("key").alias("key"), F.first("start").alias("start"),
         F.first("size").alias("size"))
-        .withColumn("compared", F.count("*").over(Window.partitionBy("anchor")) > 1), "segments")
+        .withColumn("compared", F.count("*").over(under_anchor) > 1)
+        .withColumn("crowded", F.col("compared") & (F.sum("size").over(under_anchor) > INDEX_BYTES)), "segments")
     free_shuffles(spark)
-    wanted = segments.where("compared").groupBy("key").agg(
-        F.collect_list(F.struct("anchor", "content", "start", "size", "first_owner")).alias("wanted"))
+    wanted = _located(segments.where("compared and not crowded"))
     indexed = stored(texts.join(wanted.hint("shuffle_hash"), "key").select("text", "wanted")
                      .mapInArrow(_segments, "anchor long, content long, segment binary, first_owner long")
                      .repartition("anchor").sortWithinPartitions("anchor")
                      .mapInArrow(_index, "anchor long, content long, first_owner long, cuts array<int>"),
                      "segment_index")
     free_shuffles(spark)
+    crowded = segments.where("crowded")
+    if not crowded.isEmpty():
+        indexed = indexed.union(stored(compare_windows(texts, crowded), "compared_windows"))
+        free_shuffles(spark)
     alone = segments.where("not compared").select("anchor", "content", "first_owner",
                                                   F.array().cast("array<int>").alias("cuts"))
     later = F.col("owner") > F.col("first_owner")
