@@ -5,7 +5,7 @@ hexadecimal strings. A fourth kind needs no pattern of its own: a tokenizer's
 vocabulary spells natural language in few tokens and random characters in many,
 so a long string with few characters per token is likely a secret. Strings that
 are known to look random without being secret are left out of that test:
-digests of the usual lengths, UUIDs, plain numbers and words in one case.
+digests of the usual lengths, UUIDs and plain numbers.
 
 Defined results: a null text counts as empty; a text without findings has no
 spans; repeated rows are each scanned; positions are code points, ends
@@ -29,9 +29,9 @@ ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 LONG_STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# What looks random but is known not to be secret: MD5 and SHA digests, UUIDs, numbers, words.
+# What looks random but is known not to be secret: MD5 and SHA digests, UUIDs, numbers.
 KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-                   r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9+/_=-]+|[A-Za-z]?[a-z/_=-]+|[A-Z/_=-]+")
+                   r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9+/_=-]+")
 KINDS = ("assign", "access", "hex", "random")
 MAX_CHARS_PER_TOKEN = 1.9
 SPANS = "array<struct<kind:string,start:int,end:int>>"
