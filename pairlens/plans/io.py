@@ -16,9 +16,9 @@ def load_records_parquet(spark, data_dir, path=None, name="person_records"):
                                   schemas.PERSON_RECORDS, schemas.PERSON_REQUIRED, name)
 
 
-def load_records_csv(spark, csv_path, output_dir=None, quarantine_dir=None):
+def load_records_csv(spark, csv_path, output_dir=None, quarantine_dir=None, multi_line=True):
     """Type header CSV person records; quarantine rows that fail; write typed Parquet."""
-    typed, quarantine = read_typed_csv(spark, csv_path)
+    typed, quarantine = read_typed_csv(spark, csv_path, multi_line=multi_line)
     quarantine.write.mode("overwrite").parquet(quarantine_dir or scratch_path(spark, "csv_quarantine"))
     target = output_dir or scratch_path(spark, "records_typed")
     typed.write.mode("overwrite").parquet(target)

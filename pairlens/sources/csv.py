@@ -7,21 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from pairlens import schemas
+from pairlens.config import default_partitions
 from pairlens.sources.parquet import SchemaMismatch
 
 
 def read_typed_csv(spark: SparkSession, path: str, declared: StructType = schemas.PERSON_RECORDS,
-                   required=schemas.PERSON_REQUIRED):
+                   required=schemas.PERSON_REQUIRED, multi_line: bool = True):
     """Read header CSV as text, type it by ``declared``; return ``(typed, quarantine)``.
 
     Columns are found by their names in the header, in any order; a declared
-    column that the header lacks is an error. Fields may hold quoted line
-    breaks. Values are read as strings, then converted with ``try_cast``. Rows
+    column that the header lacks is an error. Values are read as strings, then converted with ``try_cast``. Rows
     where a required column does not convert go to the quarantine, as the CSV
     line they came from; all others are typed output. Empty fields read as
     null.
+
+    Fields may hold quoted line breaks. Spark cannot split such files, so one
+    task parses each file and the rows are then spread over all tasks. For files
+    known to have no line breaks inside fields, ``multi_line=False`` also splits
+    the parsing.
     """
-    text = spark.read.option("header", True).option("multiLine", True).csv(path)
+    text = spark.read.option("header", True).option("multiLine", multi_line).csv(path)
+    if multi_line:
+        text = text.repartition(default_partitions(spark))
     missing = [f.name for f in declared.fields if f.name not in text.columns]
     if missing:
         raise SchemaMismatch(f"the header lacks {', '.join(missing)}")

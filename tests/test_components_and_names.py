@@ -61,3 +61,16 @@ def test_csv_columns_are_found_by_name(spark, scratch_dir):
     assert [r.raw_line for r in bad.collect()] == ["broken,x"]
     with pytest.raises(SchemaMismatch):
         read_typed_csv(spark, path, declared.add("town", StringType()), ["id"])
+
+
+def test_one_csv_file_is_typed_by_several_tasks(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import LongType, StructType
+    path = os.path.join(scratch_dir, "ids.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("id\n" + "".join(f"{k}\n" for k in range(500)))
+    declared = StructType().add("id", LongType())
+    good, _ = read_typed_csv(spark, path, declared, ["id"])
+    assert good.select(F.spark_partition_id()).distinct().count() > 1
+    plain, _ = read_typed_csv(spark, path, declared, ["id"], multi_line=False)
+    assert sorted(r.id for r in good.collect()) == sorted(r.id for r in plain.collect()) == list(range(500))
