@@ -8,17 +8,22 @@ iterations run on that small table.
 
 from __future__ import annotations
 
+import logging
 import math
+from itertools import count
 
 import numpy as np
 
 
-def em_weights(patterns, comparisons, max_iter: int = 200, tol: float = 1e-9, prior: float = 0.1):
+def em_weights(patterns, comparisons, max_iter: int | None = None, tol: float = 1e-9, prior: float = 0.1):
     """Fit m and u probabilities per comparison level from pattern counts.
 
     ``patterns`` is a list of (levels tuple, count); a level of -1 means the
     comparison was not possible and carries no evidence. Returns
     (lambda, {comparison: {level: (m, u)}}).
+
+    Runs until the values move by less than ``tol`` in all, or for ``max_iter``
+    iterations if given; a fit that this ends early is logged as unfinished.
     """
     levels = [sorted({p[0][i] for p in patterns if p[0][i] >= 0}) for i in range(len(comparisons))]
     counts = np.array([float(p[1]) for p in patterns])
@@ -33,7 +38,7 @@ def em_weights(patterns, comparisons, max_iter: int = 200, tol: float = 1e-9, pr
         m.append((ranks, mi / mi.sum()))
         u.append((ranks, ui / ui.sum()))
     lam = prior
-    for _ in range(max_iter):
+    for _ in count() if max_iter is None else range(max_iter):
         pm = np.full(len(counts), lam)
         pu = np.full(len(counts), 1.0 - lam)
         for i in range(len(comparisons)):
@@ -60,6 +65,8 @@ def em_weights(patterns, comparisons, max_iter: int = 200, tol: float = 1e-9, pr
         lam, m, u = new_lam, new_m, new_u
         if delta < tol:
             break
+    else:
+        logging.getLogger(__name__).warning("match weights did not converge in %d iterations", max_iter)
     out = {}
     for i, name in enumerate(comparisons):
         ranks, mi = m[i]

@@ -254,7 +254,7 @@ EM_SCHEMA = StructType([StructField("comparison", StringType()), StructField("le
                         StructField("match_weight", DoubleType()), StructField("prior", DoubleType())])
 
 
-def estimate_match_weights_em(spark, data_dir, max_iter=200):
+def estimate_match_weights_em(spark, data_dir, max_iter=None):
     """m and u probabilities and log2 match weights per comparison level, fitted without labels.
 
     Pairs are scored and reduced to agreement-pattern counts in Spark; EM

@@ -101,3 +101,16 @@ def test_hot_key_pairs_are_complete(spark):
     got = salted_self_join_pairs(spark.createDataFrame(rows, "unique_id long, k string"), ["k"], target_group=7)
     want = sorted((a[0], b[0], a[1]) for a, b in combinations(rows, 2) if a[1] == b[1])
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_match_weights_run_until_they_converge():
+    from itertools import product
+
+    from pairlens.operators.fellegi_sunter import em_weights
+    # Counts of a known mixture: 20% matches, which agree in 70% of cases, others in 30%.
+    patterns = [(k, 1e6 * (0.2 * 0.7 ** sum(k) * 0.3 ** (3 - sum(k)) + 0.8 * 0.3 ** sum(k) * 0.7 ** (3 - sum(k))))
+                for k in product((0, 1), repeat=3)]
+    share, fitted = em_weights(patterns, ["name", "dob", "postcode"])
+    assert share == pytest.approx(0.2, abs=1e-4)
+    assert fitted["name"][1] == pytest.approx((0.7, 0.3), abs=1e-4)
+    assert em_weights(patterns, ["name", "dob", "postcode"], max_iter=200)[0] != pytest.approx(0.2, abs=1e-4)
