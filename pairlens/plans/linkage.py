@@ -76,6 +76,18 @@ def cluster_matched_pairs(spark, data_dir, output_dir=None):
     return spark.read.parquet(target)
 
 
+def record_links(current: DataFrame, candidates: DataFrame, threshold=0.9, days=5) -> DataFrame:
+    """Links (src, dst) among ``current`` records: blocked or proposed pairs whose names and birth dates agree."""
+    blocked = salted_self_join_pairs(surname_dob_key(current), ["surname_key", "dob"]).select(
+        "unique_id_l", "unique_id_r")
+    proposed = candidates.where("unique_id_l <> unique_id_r").select(
+        F.least("unique_id_l", "unique_id_r").alias("unique_id_l"),
+        F.greatest("unique_id_l", "unique_id_r").alias("unique_id_r"))
+    pairs = attach_sides(blocked.unionByName(proposed).distinct(), current, ["full_name", "dob"],
+                         "unique_id_l", "unique_id_r")
+    return _name_dob_edges(pairs, threshold, days)
+
+
 def surname_dob_key(df: DataFrame) -> DataFrame:
     """Default blocking key: lower-cased trimmed surname plus dob as stored."""
     return df.select("unique_id", F.lower(F.trim("surname")).alias("surname_key"), "dob").where(
@@ -276,16 +288,8 @@ def estimate_match_weights_em(spark, data_dir, max_iter=None):
 
 def deduplicate_person_records(spark, data_dir, output_dir=None, threshold=0.9, days=5):
     """Entity id and size per record from blocked and candidate pairs passing name and date."""
-    records = T.person_records(spark, data_dir)
-    current = latest_copies(records, columns=["full_name", "dob", "surname"])
-    blocked = salted_self_join_pairs(surname_dob_key(current), ["surname_key", "dob"]).select(
-        "unique_id_l", "unique_id_r")
-    cands = _clean(spark, data_dir).select(F.col("id_low").alias("unique_id_l"),
-                                          F.col("id_high").alias("unique_id_r"))
-    both = blocked.unionByName(cands).distinct()
-    pairs = attach_sides(both, current.select("unique_id", "full_name", "dob"), ["full_name", "dob"],
-                         "unique_id_l", "unique_id_r")
-    edges = _name_dob_edges(pairs, threshold, days)
+    current = latest_copies(T.person_records(spark, data_dir), columns=["full_name", "dob", "surname"])
+    edges = record_links(current, T.candidate_pairs(spark, data_dir), threshold, days)
     ent = connected_components(current.select("unique_id"), edges)
     sizes = ent.groupBy("entity_id").agg(F.count(F.lit(1)).alias("entity_size"))
     out = ent.join(sizes, "entity_id").select("unique_id", "entity_id", "entity_size")

@@ -38,7 +38,8 @@ def _pairs_within(members: Column) -> Column:
     return F.shiftright(members * (members - 1), 1)
 
 
-def _union_pairs(spark, data_dir, keys) -> DataFrame:
+def union_pairs(spark, data_dir, keys) -> DataFrame:
+    """(unique_id_l, unique_id_r, keys) of the record pairs that agree on at least one of ``keys``."""
     used = sorted({column for columns in keys.values() for column in columns})
     current = latest_copies(T.person_records(spark, data_dir), columns=used)
     value = {c: F.lower(F.trim(c)) if c in NAME_COLUMNS else F.col(c) for c in used}
@@ -59,7 +60,7 @@ def blocking_rule_union_pairs(spark, data_dir, keys=None, output_dir=None):
     ``output_dir`` and read back.
     """
     target = output_dir or scratch_path(spark, "blocked_union")
-    _union_pairs(spark, data_dir, keys or BLOCKING_KEYS).write.mode("overwrite").parquet(target)
+    union_pairs(spark, data_dir, keys or BLOCKING_KEYS).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -67,7 +68,7 @@ def blocking_rule_coverage(spark, data_dir, keys=None):
     """Per blocking key, in order: pairs and true matches, in all and beyond the keys before it."""
     keys = keys or BLOCKING_KEYS
     current = latest_copies(T.person_records(spark, data_dir), columns=["cluster"]).select("unique_id", "cluster")
-    pairs = attach_sides(_union_pairs(spark, data_dir, keys), current, ["cluster"], "unique_id_l", "unique_id_r")
+    pairs = attach_sides(union_pairs(spark, data_dir, keys), current, ["cluster"], "unique_id_l", "unique_id_r")
     match = F.col("cluster_l") == F.col("cluster_r")
     sums, seen = [], F.lit(False)
     for i, name in enumerate(keys):
