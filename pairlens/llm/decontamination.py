@@ -32,8 +32,11 @@ from pairlens.sources.tables import table_path
 Q = 8
 SEPARATOR = b"\xff"                     # occurs in no UTF-8 text
 CHUNK_BYTES = 4_000_000
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 2_000_000
 NO_MATCH = 1 << 20
+# A q-gram that a block of passages holds more often, such as a run of blanks, says little.
+FREQUENT = 1_000
+SHARED_AT_ONCE = 4_000_000
 
 
 def _grams(raw: bytes) -> np.ndarray:
@@ -60,40 +63,87 @@ class Passages:
     def __post_init__(self):
         sizes = np.array([len(r) for r in self.raw])
         self.budget = np.minimum((self.max_edit_share * sizes).astype(np.int64), (sizes - Q) // Q)
+        self.width = self.budget + 1
         self.least = sizes - Q + 1 - Q * self.budget
         grams = [_grams(r) for r in self.raw]
         every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.at = np.concatenate([np.arange(len(g)) for g in grams])[order]
-        self.grams, self.first, self.times = np.unique(every[order], return_index=True, return_counts=True)
+        every = every[order]
+        item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        at = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        telling = self._telling(every, item)
+        self.item, self.at = item[telling], at[telling]
+        self.grams, self.first, self.times = np.unique(every[telling], return_index=True, return_counts=True)
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[_slot(self.grams)] = True
 
+    def _telling(self, grams: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Which places of the sorted q-grams to index.
+
+        The most frequent ones are left out, up to half of those a copy must
+        share, and the least number falls by as many: a copy that shares n of all
+        places shares at least n less the places left out.
+        """
+        times = np.unique(grams, return_inverse=True, return_counts=True)
+        times = times[2][times[1]]
+        order = np.lexsort((-times, item))
+        rank = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+        out = order[(times[order] > FREQUENT) & (rank < self.least[item[order]] // 2)]
+        self.least = self.least - np.bincount(item[out], minlength=len(self.least))
+        telling = np.ones(len(grams), bool)
+        telling[out] = False
+        return telling
+
     def candidates(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(passage, lowest diagonal) of each band that shares enough q-grams with the text."""
+        """(passage, lowest diagonal) of each band that shares enough q-grams with the text.
+
+        Shared q-grams are listed a bounded number at a time. Places in the text
+        only grow, so bands that no later place can reach are settled and go.
+        """
         places = np.flatnonzero(self.maybe[_slot(grams)])
         found = np.searchsorted(self.grams, grams[places])
         found[found == len(self.grams)] = 0
         real = self.grams[found] == grams[places]
         places, found = places[real], found[real]
+        listed = np.cumsum(self.times[found])
+        enough, bands, counts = [], np.empty(0, np.int64), np.empty(0, np.int64)
+        start = 0
+        while start < len(places):
+            before = listed[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(listed, before + SHARED_AT_ONCE, "right")))
+            new, times = self._bands(places[start:stop], found[start:stop])
+            bands, back = np.unique(np.concatenate([bands, new]), return_inverse=True)
+            counts = np.bincount(back, np.concatenate([counts, times])).astype(np.int64)
+            start = stop
+            # A band that later places reach has at least this number.
+            reached = places[start] // self.width[bands >> 40] if start < len(places) else np.int64(1) << 40
+            both, total = self._joined(bands, counts)
+            enough.append(both[total >= self.least[both >> 40]])
+            open_still = (bands & (1 << 40) - 1) >= reached - 2
+            bands, counts = bands[open_still], counts[open_still]
+        found = np.unique(np.concatenate([np.empty(0, np.int64), *enough]))
+        item = found >> 40
+        return item, (found & (1 << 40) - 1) * self.width[item] - self.longest
+
+    def _bands(self, places: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(passage << 40 | band, shared q-grams) for some places and the indexed q-gram at each."""
         times = self.times[found]
         entry = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item = self.item[entry]
-        width = self.budget[item] + 1
         # Diagonals start at minus the longest passage; shifted, they are never negative.
-        band = (np.repeat(places, times) - self.at[entry] + self.longest) // width
-        key = np.sort(item << 40 | band)
-        bands, counts = np.unique(key, return_counts=True)
+        band = (np.repeat(places, times) - self.at[entry] + self.longest) // self.width[item]
+        return np.unique(item << 40 | band, return_counts=True)
+
+    @staticmethod
+    def _joined(bands: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each band together with the one after it, so that every copy lies in one as a whole."""
         both = np.unique(np.concatenate([bands, bands - (bands & (1 << 40) - 1 > 0)]))
         total = np.zeros(len(both), np.int64)
         total[np.searchsorted(both, bands)] += counts
         after = np.searchsorted(both, bands - 1)
         joined = (after < len(both)) & (both[np.minimum(after, len(both) - 1)] == bands - 1)
         np.add.at(total, after[joined], counts[joined])
-        enough = both[total >= self.least[both >> 40]]
-        item = enough >> 40
-        return item, (enough & (1 << 40) - 1) * (self.budget[item] + 1) - self.longest
+        return both, total
 
     @property
     def longest(self) -> int:
@@ -224,9 +274,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_share: float = 0.08)
 def without_leaks(docs: DataFrame, items: DataFrame, max_edit_share: float = 0.08) -> DataFrame:
     """The documents that hold no benchmark passage, all columns kept.
 
-    Texts are judged where they lie, so nothing is shuffled.
+    Texts are judged where they lie, so nothing is shuffled. With several blocks
+    of passages, what one leaves is written for the next, so tasks hold one block.
     """
-    for passages in passage_blocks(items, max_edit_share):
+    for number, passages in enumerate(passage_blocks(items, max_edit_share)):
+        if number:
+            docs = stored(docs, "clean_documents")
 
         def run(batches, passages=passages):
             for batch in batches:
