@@ -4,6 +4,11 @@ Poor texts go, one document of each group of near-duplicates stays, documents
 that hold benchmark passages go, secrets are masked, and what is left is
 encoded. Each stage reads what its predecessor wrote, so a lost executor
 repeats part of one stage at most.
+
+Only the columns ``doc_id`` and ``text`` are needed; others pass through. A null
+text counts as empty, which is poor text unless the labels say otherwise. Rows
+without an id are judged by their text and stay unless it is rejected; repeated
+rows become one. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -34,8 +39,10 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, secrets masked and lengths brought up to date."""
+    """All documents, secrets masked and lengths, where given, brought up to date."""
     masked = secret_scan.redact(docs, secret_scan.default_ranks())
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

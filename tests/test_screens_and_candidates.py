@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from pairlens.operators import levels as L
+from pairlens.operators.approx import band_plan, cosine_neighbours, jaccard_candidates
 from pairlens.operators.evaluate import match_count, screened_count
 from pairlens.operators.pairs import cross_pairs
 from pairlens.plans.approximate import approx_jaccard_candidates
@@ -73,12 +76,41 @@ def test_jaccard_candidates_find_qualifying_pairs(spark, request, folder_fixture
         want = _brute_jaccard(names, t)
         got = {(r["name_l"], r["name_r"]): r["jaccard"]
                for r in approx_jaccard_candidates(spark, data_dir, threshold=t).collect()}
-        assert set(got) <= set(want)
+        assert got.keys() == want.keys()
         assert all(got[k] == pytest.approx(want[k]) for k in got)
-        if t == 0.9:
-            assert set(got) == set(want)
-        else:
-            assert len(got) >= 0.95 * len(want)
+
+
+def test_names_of_few_characters_meet(spark):
+    """Short names leave most parts of their character sets empty."""
+    rng = random.Random(3)
+    names = sorted({"".join(rng.choices("abcdef", k=rng.randint(1, 6))) for _ in range(300)} | {"é", "éa", "a\U0001f600"})
+    table = spark.createDataFrame([(n,) for n in names], "name string")
+    for t in (0.4, 0.8):
+        rows = jaccard_candidates(table, t).collect()
+        assert {(r.name_l, r.name_r): r.jaccard for r in rows} == pytest.approx(_brute_jaccard(names, t))
+        assert len(rows) == len({r[:2] for r in rows})
+
+
+@pytest.mark.parametrize("count", [300, 4000])
+def test_cosine_neighbours_find_most_pairs(spark, count):
+    """Ten-value vectors made up around a tenth as many centres."""
+    rng = np.random.default_rng(count)
+    centres = rng.normal(size=(count // 10, 10))
+    vectors = centres[np.arange(count) % len(centres)] + 0.15 * rng.normal(size=(count, 10))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "unique_id long, vector array<double>")
+    got = {(r.unique_id_l, r.unique_id_r): r.cosine for r in cosine_neighbours(table, 0.95).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = np.triu(units @ units.T, 1)
+    want = set(zip(*map(np.ndarray.tolist, np.nonzero(cosine >= 0.95))))
+    assert want and len(want & got.keys()) >= 0.9 * len(want)
+    assert all(got[p] >= 0.95 and got[p] == pytest.approx(cosine[p]) for p in got)
+
+
+def test_bands_follow_the_number_of_vectors():
+    plans = [band_plan(n, 0.95, 0.97) for n in (10 ** 3, 10 ** 5, 10 ** 7, 10 ** 9)]
+    for n, (bands, bits) in zip((10 ** 3, 10 ** 5, 10 ** 7, 10 ** 9), plans):
+        assert n / 2 ** bits <= 4                       # unlike vectors in a bucket
+        assert bands <= 100
 
 
 def test_pairwise_outcomes_match_scores(spark):
