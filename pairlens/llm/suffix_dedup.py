@@ -17,9 +17,12 @@ segments under one anchor are indexed once, again with their smallest id. An
 anchor with a single such segment has no others to compare it with.
 
 Where a passage was pasted into many texts, its borders give one anchor as many
-segments as there are texts. Anchors whose segments exceed an index block are
-therefore not indexed: each window of their segments is looked up on its own,
-for the smallest id that holds it, so that no task has to hold them together.
+segments as there are texts. Segments under an anchor that holds more than an
+index block are first cut into pieces of ``PIECE`` neighbouring windows, brought
+together by the bytes that all windows of a piece share. Pieces in one group
+differ in the few bytes around that, and equal ones are indexed once, so a group
+stays small however many texts there are. Every repeat is found by the same
+index, in segments or in pieces of them.
 
 Defined results: a null text counts as empty; texts shorter than ``length``
 lose nothing; matches never cross documents; rows with one id never cut each
@@ -37,21 +40,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from pairlens.llm.texts import free_shuffles, id_and_text, read_documents, stored
 
 LENGTH = 50
 ANCHOR = 20
+PIECE = 4                               # windows
 SEPARATOR = 255                         # occurs in no UTF-8 text and sorts last
 INDEX_BYTES = 250_000                   # small enough to stay in a processor's cache
 NAMELESS = (1 << 63) - 1
 
 
-def anchors(raw: bytes, length: int = LENGTH, size: int = ANCHOR) -> tuple[np.ndarray, np.ndarray]:
-    """(anchor, start) of each run of windows with one anchor; a run ends where the next starts."""
-    if len(raw) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def string_hashes(raw: bytes, size: int = ANCHOR) -> np.ndarray:
+    """A hash of the ``size``-byte string at each place of a text that is no shorter."""
     factor, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
     powers, width = {1: np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)}, 1
     while width * 2 <= size:
@@ -68,7 +70,14 @@ def anchors(raw: bytes, length: int = LENGTH, size: int = ANCHOR) -> tuple[np.nd
             done += part
     hashed = hashed * factor
     hashed ^= hashed >> shift
-    hashed *= factor
+    return hashed * factor
+
+
+def anchors(raw: bytes, length: int = LENGTH, size: int = ANCHOR) -> tuple[np.ndarray, np.ndarray]:
+    """(anchor, start) of each run of windows with one anchor; a run ends where the next starts."""
+    if len(raw) < length:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    hashed = string_hashes(raw, size)
     windows, least, width = length - size + 1, hashed, 1
     while width * 2 <= windows:
         least = np.minimum(least[:-width], least[width:])
@@ -269,16 +278,34 @@ def _segments(batches):
             ["anchor", "content", "segment", "first_owner"])
 
 
-def _windows(batches):
-    """Every window of each text's listed segments, by its digest."""
-    rows = ((anchor, content, owner, at, xxh3_128_digest(segment[at:at + LENGTH]))
+def pieces(anchor: int, segment: bytes) -> list[tuple[int, int, int]]:
+    """(first window, windows, group) of each piece of a segment under an anchor.
+
+    A window's place is told by its first occurrence of the anchor, so equal
+    windows lie in pieces of one group, wherever their segments start.
+    """
+    held = np.flatnonzero(string_hashes(segment).view(np.int64) == anchor)
+    windows = np.arange(len(segment) - LENGTH + 1)
+    at = held[np.searchsorted(held, windows)]
+    part = (at - windows) // PIECE
+    first = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+    sizes = np.diff(first, append=len(windows))
+    shared = (at - PIECE * part)[first]
+    return [(start, size, xxh3_64_intdigest(segment[common:common + LENGTH - PIECE + 1], part) - (1 << 63))
+            for start, size, common, part in zip(first.tolist(), sizes.tolist(), shared.tolist(), part[first].tolist())]
+
+
+def _pieces(batches):
+    """The pieces of each text's listed segments, with a digest of each."""
+    rows = ((anchor, content, owner, at, group, xxh3_64_intdigest(piece) - (1 << 63), piece)
             for batch in _segments(batches)
             for anchor, content, segment, owner in zip(*(column.to_pylist() for column in batch.columns))
-            for at in range(len(segment) - LENGTH + 1))
+            for at, size, group in pieces(anchor, segment)
+            for piece in (segment[at:at + size + LENGTH - 1],))
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
     for part in batched(rows, 10_000):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*part), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-            ["anchor", "content", "first_owner", "at", "window"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), kinds)],
+                                         ["anchor", "content", "first_owner", "at", "group", "piece", "text"])
 
 
 def _located(segments: DataFrame) -> DataFrame:
@@ -287,18 +314,26 @@ def _located(segments: DataFrame) -> DataFrame:
         F.collect_list(F.struct("anchor", "content", "start", "size", "first_owner")).alias("wanted"))
 
 
-def compare_windows(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """What ``_index`` gives for these segments, from one row per window instead of one list per anchor."""
-    windows = stored(texts.join(_located(segments), "key").select("text", "wanted").mapInArrow(
-        _windows, "anchor long, content long, first_owner long, at int, window binary"), "segment_windows")
-    least = stored(windows.groupBy("window").agg(F.min("first_owner").alias("least"), F.max("first_owner").alias("most"))
-                   .where("least < most").select("window", "least"), "window_owners")
-    # Runs of neighbouring windows become (from, to); no run touches the next, so sorting keeps the two together.
-    first = F.filter("places", lambda at, k: F.coalesce(F.get("places", k - 1) < at - 1, F.lit(True)))
-    last = F.filter("places", lambda at, k: F.coalesce(F.get("places", k + 1) > at + 1, F.lit(True)))
-    cuts = (windows.join(least, "window").where("first_owner > least")
-            .groupBy("anchor", "content").agg(F.sort_array(F.collect_list("at")).alias("places"))
-            .select("anchor", "content", F.sort_array(F.concat(first, F.transform(last, lambda at: at + 1))).alias("cuts")))
+def _indexed(segments: DataFrame) -> DataFrame:
+    """The windows of each segment (anchor, content, segment, first_owner) that an earlier document holds."""
+    return (segments.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(_index, "anchor long, content long, first_owner long, cuts array<int>"))
+
+
+def compare_pieces(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """What ``_indexed`` gives for these segments, from an index of their pieces."""
+    cut = stored(texts.join(_located(segments), "key").select("text", "wanted").mapInArrow(
+        _pieces, "anchor long, content long, first_owner long, at int, group long, piece long, text binary"), "pieces")
+    different = cut.groupBy("group", "piece").agg(F.any_value("text").alias("text"), F.min("first_owner").alias("first_owner"))
+    found = stored(_indexed(different.select(F.col("group").alias("anchor"), F.col("piece").alias("content"), "text", "first_owner")),
+                   "piece_index").select(F.col("anchor").alias("group"), F.col("content").alias("piece"),
+                                         F.col("first_owner").alias("least"), F.col("cuts").alias("inside"))
+    every = F.array(F.lit(0), F.octet_length("text") - LENGTH + 1)
+    cuts = (cut.join(found, ["group", "piece"]).where((F.col("first_owner") > F.col("least")) | (F.size("inside") > 0))
+            .select("anchor", "content", F.transform(F.when(F.col("first_owner") > F.col("least"), every).otherwise(
+                F.col("inside")), lambda place: place + F.col("at")).alias("places"))
+            # Pieces don't overlap, so in order each start still stands before its end.
+            .groupBy("anchor", "content").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("cuts")))
     return (segments.select("anchor", "content", "first_owner").join(cuts, ["anchor", "content"], "left")
             .withColumn("cuts", F.coalesce("cuts", F.array().cast("array<int>"))))
 
@@ -332,15 +367,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         .withColumn("crowded", F.col("compared") & (F.sum("size").over(under_anchor) > INDEX_BYTES)), "segments")
     free_shuffles(spark)
     wanted = _located(segments.where("compared and not crowded"))
-    indexed = stored(texts.join(wanted.hint("shuffle_hash"), "key").select("text", "wanted")
-                     .mapInArrow(_segments, "anchor long, content long, segment binary, first_owner long")
-                     .repartition("anchor").sortWithinPartitions("anchor")
-                     .mapInArrow(_index, "anchor long, content long, first_owner long, cuts array<int>"),
-                     "segment_index")
+    indexed = stored(_indexed(texts.join(wanted.hint("shuffle_hash"), "key").select("text", "wanted").mapInArrow(
+        _segments, "anchor long, content long, segment binary, first_owner long")), "segment_index")
     free_shuffles(spark)
     crowded = segments.where("crowded")
     if not crowded.isEmpty():
-        indexed = indexed.union(stored(compare_windows(texts, crowded), "compared_windows"))
+        indexed = indexed.union(stored(compare_pieces(texts, crowded), "compared_pieces"))
         free_shuffles(spark)
     alone = segments.where("not compared").select("anchor", "content", "first_owner",
                                                   F.array().cast("array<int>").alias("cuts"))
