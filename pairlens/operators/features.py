@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairlens.operators.levels import prepare_vectors
-from pairlens.operators.records import latest_copies
+from pairlens.operators.records import latest_copies, parse_dates
 from pairlens.operators.rollups import cluster_token_arrays, cluster_value_arrays, unique_centroids
 
 
@@ -37,16 +37,21 @@ def record_features(records: DataFrame, *, arrays: bool = False, tokens: bool =
     centroids: ``lat``/``lng`` of the record's exact postcode match.
     vectors: the model's vector as array<double> (null unless usable) and its
     squared norm ``vector_norm2``.
+    A ``dob_date`` in ``keep`` is the birth date read from its text.
     """
     base = records
     if keep is not None:
         needed = {"unique_id", "ingested_at", *keep}
+        if "dob_date" in keep:
+            needed.add("dob")
         if arrays or tokens:
             needed.add("cluster")
         if centroids is not None:
             needed.add("postcode_fake")
         base = records.select(*[c for c in records.columns if c in needed])
     feats = latest_copies(base)
+    if keep is not None and "dob_date" in keep:
+        feats = parse_dates(feats)
     if arrays:
         feats = feats.join(cluster_value_arrays(records), "cluster", "left")
     if tokens:

@@ -239,7 +239,7 @@ def cosine(column: str = "vector", threshold: float = 0.8, length: int = 10) ->
     l, r = _sides(column)
     s = C.cosine_from_parts(C.dot(l, r), F.col(f"{column}_norm2_l"), F.col(f"{column}_norm2_r"))
     s = F.when(l.isNotNull() & r.isNotNull(), s)
-    return Level("cosine", s, s >= threshold, (column,), lambda x: x >= threshold)
+    return Level("cosine", s, s >= threshold, (column, f"{column}_norm2"), lambda x: x >= threshold)
 
 
 def prepare_vectors(df: DataFrame, column: str = "vector", length: int = 10) -> DataFrame:
@@ -250,9 +250,12 @@ def prepare_vectors(df: DataFrame, column: str = "vector", length: int = 10) ->
             .withColumn(f"{column}_norm2", C.squared_norm(F.col(column))))
 
 
-def custom_sql(condition: str, name: str = "custom_sql") -> Level:
-    """A caller's SQL boolean condition over the ``_l``/``_r`` columns."""
-    return Level(name, None, F.expr(condition))
+def custom_sql(condition: str, name: str = "custom_sql", columns=()) -> Level:
+    """A caller's SQL boolean condition over the ``_l``/``_r`` columns.
+
+    ``columns`` names the record columns that it reads; none means any.
+    """
+    return Level(name, None, F.expr(condition), tuple(columns))
 
 
 def with_name(level: Level, name: str) -> Level:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,14 @@ from pairlens.config import scratch_path
 from pairlens.functions.columns import strict_date
 from pairlens.operators import levels as L
 from pairlens.operators.evaluate import screened_count
+from pairlens.operators.features import model_vectors
 from pairlens.operators.generate import random_coordinates, random_vectors
 from pairlens.operators.levels import prepare_vectors
 from pairlens.operators.pairs import cross_pairs, sample_records, shuffle_pairs
 from pairlens.operators.records import inject_common_values
-from pairlens.operators.rollups import cluster_token_arrays, cluster_value_arrays
+from pairlens.operators.rollups import cluster_token_arrays, cluster_value_arrays, unique_centroids
 from pairlens.sources import tables as T
-from pairlens.sources.parquet import write_and_report
+from pairlens.sources.parquet import widen_float_vectors, write_and_report, write_pair_table
 
 log = logging.getLogger("pairlens")
 
@@ -215,6 +217,60 @@ def cosine_benchmark(spark, data_dir=None, n=BENCH_N, seed=42):
     return count_levels_staged(spark, pairs, [L.cosine("vector", 0.8)])
 
 
+def coordinate_record_pairs(spark, data_dir, n=1000, seed=42) -> DataFrame:
+    """k^2 ordered pairs of sampled records, each side with its postcode's coordinates."""
+    k = sample_size(n)
+    sample = sample_records(T.person_records(spark, data_dir), k, seed, columns=["postcode_fake"])
+    points = unique_centroids(T.postcode_centroids(spark, data_dir))
+    placed = sample.join(points, F.col("postcode_fake") == F.col("postcode"), "left")
+    return cross_pairs(placed.select("unique_id", "lat", "lng"), ["lat", "lng"], k)
+
+
+def vector_record_pairs(spark, data_dir, n=1000, seed=42, model="name-v1") -> DataFrame:
+    """k^2 ordered pairs of sampled records, each side with its stored name vector and squared norm."""
+    k = sample_size(n)
+    sample = sample_records(T.person_records(spark, data_dir), k, seed, columns=[]).select("unique_id")
+    vectors = model_vectors(T.record_vectors(spark, data_dir), model)
+    prepared = prepare_vectors(sample.join(vectors, "unique_id", "left"))
+    return cross_pairs(prepared, ["vector", "vector_norm2"], k)
+
+
+def count_stored_levels(spark: SparkSession, path: str, levels) -> DataFrame:
+    """(level, rows, c) of a stored pair table: its rows, and how many pass each level.
+
+    ``levels`` may be any that read columns of the table. Levels that Spark
+    computes itself are counted in one pass; each of the others gets a pass of
+    its own that sends only undecided pairs to Python. ``c`` is null where no
+    pair has an outcome.
+    """
+    pairs = widen_float_vectors(spark.read.parquet(path))
+    native = [lv for lv in levels if lv.python_measure is None]
+    sums = [F.sum(lv.passes.cast("long")).alias(f"c{i}") for i, lv in enumerate(native)]
+    totals = pairs.agg(F.count(F.lit(1)).alias("rows"), *sums).first()
+    counted = {lv.name: totals[f"c{i}"] for i, lv in enumerate(native)}
+    counted |= {lv.name: screened_count(pairs, lv).first()["c"] for lv in levels if lv.python_measure}
+    return spark.createDataFrame([(lv.name, totals["rows"], counted[lv.name]) for lv in levels],
+                                 "level string, rows long, c long")
+
+
+def stored_pair_table_counts(spark, data_dir, n=BENCH_N, seed=42, output_dir=None):
+    """The whole comparison suite: six stored pair tables, each loaded by path and counted by level."""
+    suite = {
+        "names": (name_pairs, [L.exact(), L.jaro(), L.jaro_winkler(), L.damerau_levenshtein(), L.levenshtein(), L.jaccard()]),
+        "dobs": (dob_pairs, [L.date_diff_string("dob_str"), L.date_diff("dob_date")]),
+        "postcode_arrays": (postcode_array_pairs, [L.array_intersect(), L.array_subset(), L.pairwise_array_max()]),
+        "token_arrays": (token_frequency_pairs, [L.token_frequency()]),
+        "coordinates": (coordinate_record_pairs, [L.distance_km()]),
+        "vectors": (vector_record_pairs, [L.cosine()]),
+    }
+    target = output_dir or scratch_path(spark, "pair_tables")
+    counts = []
+    for name, (build, levels) in suite.items():
+        write_pair_table(build(spark, data_dir, n, seed), f"{target}/{name}")
+        counts.append(count_stored_levels(spark, f"{target}/{name}", levels).select(F.lit(name).alias("pair_table"), "*"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # The same result as DuckDB SQL, used to test the count below at the default n
 # and seed: the sample is the 3,162 smallest md5('42:<id>') over each id's
 # latest copy. "Within one edit" is spelled out over code points (equal; one

@@ -180,11 +180,17 @@ def level_cosine(spark, data_dir, model="name-v1", threshold=0.8):
 
 
 def match_count(spark, data_dir, level=None):
-    """One-row count of candidate pairs passing a level (default Levenshtein <= 1)."""
+    """One-row count of candidate pairs passing any level (default Levenshtein <= 1).
+
+    A level that names no inputs may read every column of the person records.
+    """
     level = level or L.levenshtein("full_name", 1)
-    needs = set(level.inputs)
+    if level.name == "custom_sql":
+        register_similarity_functions(spark)
+    inputs = list(level.inputs) or [c for c in T.person_records(spark, data_dir).columns if c != "unique_id"]
+    needs = set(inputs)
     pairs = candidate_features(
-        spark, data_dir, list(level.inputs), arrays="postcode_array" in needs, tokens="token_freq_array" in needs,
+        spark, data_dir, inputs, arrays="postcode_array" in needs, tokens="token_freq_array" in needs,
         centroids=bool(needs & {"lat", "lng"}), vectors=bool(needs & {"vector", "vector_norm2"}))
     return count_matches(pairs, level)
 
@@ -308,3 +314,27 @@ def array_element_pairs(spark, data_dir):
     """Every (postcode of the left cluster, postcode of the right) per candidate pair."""
     pairs = candidate_features(spark, data_dir, ["postcode_array"], arrays=True)
     return pairs.select("pair_id", F.inline_outer(C.element_pairs("postcode_array_l", "postcode_array_r")))
+
+
+STRING_MEASURES = ("levenshtein", "damerau_levenshtein", "jaro", "jaro_winkler", "jaccard")
+
+
+def pairwise_array_measures(spark, data_dir, measures=STRING_MEASURES):
+    """Smallest and largest value of each string measure over all postcode pairs of two clusters.
+
+    ``measures`` names functions of two strings that Spark SQL knows: its own,
+    those of ``register_similarity_functions``, or the caller's. Each different
+    pair of postcodes is measured once. Pairs of records without a value keep
+    their row, with nulls.
+    """
+    register_similarity_functions(spark)
+    pairs = candidate_features(spark, data_dir, ["postcode_array"], arrays=True)
+    elements = pairs.select("pair_id", F.inline(C.element_pairs("postcode_array_l", "postcode_array_r")))
+    measured = elements.select("element_l", "element_r").distinct().select(
+        "element_l", "element_r", *[F.expr(f"{m}(element_l, element_r)").cast("double").alias(f"m{i}")
+                                    for i, m in enumerate(measures)])
+    extremes = elements.join(measured, ["element_l", "element_r"]).groupBy("pair_id").agg(
+        *[f(f"m{i}").alias(f"{name}{i}") for i in range(len(measures)) for f, name in ((F.min, "low"), (F.max, "high"))])
+    rows = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"low{i}").alias("smallest"),
+                              F.col(f"high{i}").alias("largest")) for i, m in enumerate(measures)])
+    return pairs.select("pair_id").join(extremes, "pair_id", "left").select("pair_id", F.inline(rows))
