@@ -238,17 +238,16 @@ def vector_record_pairs(spark, data_dir, n=1000, seed=42, model="name-v1") -> Da
 def count_stored_levels(spark: SparkSession, path: str, levels) -> DataFrame:
     """(level, rows, c) of a stored pair table: its rows, and how many pass each level.
 
-    ``levels`` may be any that read columns of the table. Levels that Spark
-    computes itself are counted in one pass; each of the others gets a pass of
-    its own that sends only undecided pairs to Python. ``c`` is null where no
-    pair has an outcome.
+    ``levels`` may be any that read columns of the table. Levels with a screen
+    get a pass each, which computes the measure for undecided pairs only; all
+    others are counted in one pass. ``c`` is null where no pair has an outcome.
     """
     pairs = widen_float_vectors(spark.read.parquet(path))
-    native = [lv for lv in levels if lv.python_measure is None]
-    sums = [F.sum(lv.passes.cast("long")).alias(f"c{i}") for i, lv in enumerate(native)]
+    plain = [lv for lv in levels if lv.screen is None]
+    sums = [F.sum(lv.passes.cast("long")).alias(f"c{i}") for i, lv in enumerate(plain)]
     totals = pairs.agg(F.count(F.lit(1)).alias("rows"), *sums).first()
-    counted = {lv.name: totals[f"c{i}"] for i, lv in enumerate(native)}
-    counted |= {lv.name: screened_count(pairs, lv).first()["c"] for lv in levels if lv.python_measure}
+    counted = {lv.name: totals[f"c{i}"] for i, lv in enumerate(plain)}
+    counted |= {lv.name: screened_count(pairs, lv).first()["c"] for lv in levels if lv.screen}
     return spark.createDataFrame([(lv.name, totals["rows"], counted[lv.name]) for lv in levels],
                                  "level string, rows long, c long")
 
@@ -256,7 +255,8 @@ def count_stored_levels(spark: SparkSession, path: str, levels) -> DataFrame:
 def stored_pair_table_counts(spark, data_dir, n=BENCH_N, seed=42, output_dir=None):
     """The whole comparison suite: six stored pair tables, each loaded by path and counted by level."""
     suite = {
-        "names": (name_pairs, [L.exact(), L.jaro(), L.jaro_winkler(), L.damerau_levenshtein(), L.levenshtein(), L.jaccard()]),
+        "names": (prepared_name_pairs, [L.exact(), L.jaro(prepared=True), L.jaro_winkler(prepared=True),
+                                        L.damerau_levenshtein(), L.levenshtein(), L.jaccard(prepared=True)]),
         "dobs": (dob_pairs, [L.date_diff_string("dob_str"), L.date_diff("dob_date")]),
         "postcode_arrays": (postcode_array_pairs, [L.array_intersect(), L.array_subset(), L.pairwise_array_max()]),
         "token_arrays": (token_frequency_pairs, [L.token_frequency()]),
