@@ -122,9 +122,15 @@ def attach_postcode_coordinates(spark, data_dir):
                                          T.postcode_centroids(spark, data_dir))
 
 
-def cast_vectors(spark, data_dir, length=10):
-    """Stored vectors as double vectors of fixed length, with a status for unusable ones."""
-    return V.cast_vectors(T.record_vectors(spark, data_dir), length)
+def cast_vectors(spark, data_dir, length=10, quarantine_dir=None):
+    """Stored vectors as double vectors of fixed length, with a status for unusable ones.
+
+    Unusable vectors are written to ``quarantine_dir`` as stored, with their status.
+    """
+    vectors = T.record_vectors(spark, data_dir)
+    unusable = V.distinct_vectors(vectors).withColumn("status", V.vector_status("vector", length)).where("status <> 'ok'")
+    unusable.write.mode("overwrite").parquet(quarantine_dir or scratch_path(spark, "vectors_quarantine"))
+    return V.cast_vectors(vectors, length)
 
 
 def vector_quality_report(spark, data_dir):

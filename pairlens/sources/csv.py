@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pairlens import schemas
 from pairlens.config import default_partitions
 from pairlens.sources.parquet import SchemaMismatch
 
 
+ORIGINAL = "_original_line"
+
+
 def read_typed_csv(spark: SparkSession, path: str, declared: StructType = schemas.PERSON_RECORDS,
                    required=schemas.PERSON_REQUIRED, multi_line: bool = True):
     """Read header CSV as text, type it by ``declared``; return ``(typed, quarantine)``.
@@ -26,13 +29,17 @@ def read_typed_csv(spark: SparkSession, path: str, declared: StructType = schema
     known to have no line breaks inside fields, ``multi_line=False`` also splits
     the parsing.
     """
-    text = spark.read.option("header", True).option("multiLine", multi_line).csv(path)
+    reader = spark.read.option("header", True).option("multiLine", multi_line)
+    # A line with more or fewer fields than the header is kept as it is; others can be written again from their fields.
+    named = reader.csv(path).schema
+    text = reader.option("columnNameOfCorruptRecord", ORIGINAL).schema(
+        StructType([*named.fields, StructField(ORIGINAL, StringType())])).csv(path)
     if multi_line:
         text = text.repartition(default_partitions(spark))
     missing = [f.name for f in declared.fields if f.name not in text.columns]
     if missing:
         raise SchemaMismatch(f"the header lacks {', '.join(missing)}")
-    parsed = text.select(F.to_csv(F.struct("*")).alias("raw_line"),
+    parsed = text.select(F.coalesce(ORIGINAL, F.to_csv(F.struct(*[F.col(f"`{f.name}`") for f in named]))).alias("raw_line"),
                          F.struct(*[f.name for f in declared.fields]).alias("f"))
     typed_cols = []
     for f in declared.fields:
