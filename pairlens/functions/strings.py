@@ -1,9 +1,9 @@
 """Pure-Python string measures that Spark has no built-in for.
 
-They run inside Arrow-batched pandas UDFs (see ``udfs``), one call per value
-pair. All measures work on code points: Python ``str`` indexing and ``len``
-already count code points, which matches Spark's ``length`` and
-``levenshtein``.
+They score one value pair a call. Columns of pairs go through
+``string_batches``, which turns to these for very long values. All measures
+work on code points: Python ``str`` indexing and ``len`` already count code
+points, which matches Spark's ``length`` and ``levenshtein``.
 """
 
 from __future__ import annotations

@@ -1,20 +1,21 @@
 """Arrow-batched UDFs for Jaro, Jaro-Winkler and Damerau-Levenshtein.
 
 Spark has no built-in for these three measures. Each UDF receives whole Arrow
-batches as pandas Series and loops over the value pairs in Python; nulls on
-either side give null. ``register_similarity_functions`` also exposes them,
-and the native measures, to Spark SQL so caller-written conditions can use
-them by name.
+batches as pandas Series and scores all their value pairs at once (see
+``string_batches``); nulls on either side give null.
+``register_similarity_functions`` also exposes them, and the native measures,
+to Spark SQL so caller-written conditions can use them by name.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from pairlens.functions.strings import damerau_levenshtein, jaro, jaro_winkler
+from pairlens.functions import string_batches
 
 STRING_SCORES_TYPE = StructType([
     StructField("jaro", DoubleType()),
@@ -23,56 +24,39 @@ STRING_SCORES_TYPE = StructType([
 ])
 
 
-def _pairwise(fn, left: pd.Series, right: pd.Series, dtype: str) -> pd.Series:
-    out = [None if (a is None or b is None) else fn(a, b) for a, b in zip(left, right)]
-    return pd.Series(pd.array(out, dtype=dtype), index=left.index)
+def _pairwise(measure, left: pd.Series, right: pd.Series) -> pd.Series:
+    missing = (left.isna() | right.isna()).to_numpy()
+    known = ~missing
+    scores = measure(left.to_numpy(object)[known], right.to_numpy(object)[known])
+    values = np.zeros(len(left), scores.dtype)
+    values[known] = scores
+    array = pd.arrays.IntegerArray if scores.dtype.kind == "i" else pd.arrays.FloatingArray
+    return pd.Series(array(values, missing), index=left.index)
 
 
 @F.pandas_udf(DoubleType())
 def jaro_udf(left: pd.Series, right: pd.Series) -> pd.Series:
     """Jaro similarity of two string columns."""
-    return _pairwise(jaro, left, right, "Float64")
+    return _pairwise(string_batches.jaro, left, right)
 
 
 @F.pandas_udf(DoubleType())
 def jaro_winkler_udf(left: pd.Series, right: pd.Series) -> pd.Series:
     """Jaro-Winkler similarity of two string columns (weight 0.1, prefix 4)."""
-    return _pairwise(jaro_winkler, left, right, "Float64")
+    return _pairwise(string_batches.jaro_winkler, left, right)
 
 
 @F.pandas_udf(IntegerType())
 def damerau_levenshtein_udf(left: pd.Series, right: pd.Series) -> pd.Series:
     """Unrestricted Damerau-Levenshtein distance of two string columns."""
-    return _pairwise(damerau_levenshtein, left, right, "Int32")
+    return _pairwise(string_batches.damerau_levenshtein, left, right)
 
 
 @F.pandas_udf(STRING_SCORES_TYPE)
 def string_scores_udf(left: pd.Series, right: pd.Series) -> pd.DataFrame:
     """All three Python-side measures in one Arrow round trip."""
-    j, jw, dl = [], [], []
-    for a, b in zip(left, right):
-        if a is None or b is None:
-            j.append(None)
-            jw.append(None)
-            dl.append(None)
-            continue
-        s = jaro(a, b)
-        j.append(s)
-        if s > 0.7:
-            p = 0
-            for x, y in zip(a, b):
-                if x != y or p == 4:
-                    break
-                p += 1
-            jw.append(s + 0.1 * p * (1.0 - s))
-        else:
-            jw.append(s)
-        dl.append(damerau_levenshtein(a, b))
-    return pd.DataFrame({
-        "jaro": pd.array(j, dtype="Float64"),
-        "jaro_winkler": pd.array(jw, dtype="Float64"),
-        "damerau_levenshtein": pd.array(dl, dtype="Int32"),
-    }, index=left.index)
+    return pd.DataFrame({name: _pairwise(getattr(string_batches, name), left, right)
+                         for name in STRING_SCORES_TYPE.names})
 
 
 # SQL bodies of the native measures, registered as temporary SQL functions so

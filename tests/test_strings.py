@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pairlens.functions import string_batches, strings
 from pairlens.functions.strings import damerau_levenshtein, jaro, jaro_winkler, levenshtein
 
 
@@ -101,3 +103,12 @@ def test_measure_laws(a, b):
     assert dl <= lev <= 2 * dl
     assert abs(len(a) - len(b)) <= dl <= max(len(a), len(b))
     assert (dl == 0) == (a == b)
+
+
+@pytest.mark.parametrize("measure", ["jaro", "jaro_winkler", "damerau_levenshtein"])
+@settings(max_examples=60, deadline=None)
+@given(pairs=st.lists(st.tuples(st.text("abcé\0🙂", max_size=70), st.text("abcé\0🙂", max_size=70)), max_size=12))
+def test_whole_columns_score_like_single_pairs(measure, pairs):
+    left, right = (np.array([p[i] for p in pairs] + [None], object)[:-1] for i in (0, 1))
+    scores = getattr(string_batches, measure)(left, right)
+    assert scores.tolist() == [getattr(strings, measure)(a, b) for a, b in pairs]
