@@ -1,6 +1,7 @@
 """Jobs around a whole linkage run: candidate pairs from several blocking keys,
-what each key adds, a match probability per pair, and how well the resulting
-entities agree with known clusters."""
+what each key adds, which keys are worth using, a match probability per pair,
+how well the resulting entities agree with known clusters, and why matches were
+missed."""
 
 from __future__ import annotations
 
@@ -10,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairlens.config import scratch_path
+from pairlens.functions import columns as C
+from pairlens.functions.udfs import jaro_winkler_udf
 from pairlens.operators.fellegi_sunter import match_weight, smoothed_em
 from pairlens.operators.pairs import attach_sides, salted_self_join_pairs
 from pairlens.operators.records import latest_copies
-from pairlens.plans.linkage import cluster_matched_pairs, pattern_pairs
+from pairlens.plans.linkage import cluster_matched_pairs, deduplicate_person_records, pattern_pairs
 from pairlens.sources import tables as T
 
 log = logging.getLogger("pairlens")
@@ -146,3 +149,89 @@ def predict_match_probability(spark, data_dir, output_dir=None):
      .withColumn("match_probability", 1 / (1 + F.pow(F.lit(2.0), -F.col("match_weight"))))
      .write.mode("overwrite").parquet(target))
     return spark.read.parquet(target)
+
+
+KEY_COLUMNS = ("first_name", "surname", "dob", "birth_place", "postcode_fake", "gender")
+
+
+def find_blocking_keys(spark, data_dir, columns=KEY_COLUMNS, pairs_per_record=10):
+    """Every set of ``columns`` as a blocking key: pairs to compare and known matches among them.
+
+    A key is suggested when it gives at most ``pairs_per_record`` pairs a
+    record and no smaller key within it does. Pairs are counted from group
+    sizes, never made. A column set is a number with one bit per column; there
+    are 2^n - 1 of them for n columns.
+    """
+    names = sorted(columns)
+    sets = 2 ** len(names) - 1
+    current = latest_copies(T.person_records(spark, data_dir), columns=[*names, "cluster"])
+    value = {c: F.nullif(F.lower(F.trim(c)) if c in NAME_COLUMNS else F.col(c), F.lit("")) for c in names}
+    alike = current.groupBy("cluster", *[value[c].alias(c) for c in names]).agg(F.count(F.lit(1)).alias("members"))
+
+    def has(key: Column, i: int) -> Column:
+        return key.bitwiseAND(F.lit(1 << i)) != 0
+
+    usable = sum((F.when(F.col(c).isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(names)), F.lit(0))
+    keyed = (alike.withColumn("key", F.explode(F.filter(F.sequence(F.lit(1), F.lit(sets)),
+                                                        lambda key: key.bitwiseAND(usable) == key)))
+             .select("key", "cluster", "members",
+                     *[F.when(has(F.col("key"), i), F.col(c)).alias(c) for i, c in enumerate(names)]))
+    counts = (keyed.groupBy("key", *names, "cluster").agg(F.sum("members").alias("members"))
+              .groupBy("key", *names).agg(F.sum("members").alias("members"),
+                                          F.sum(_pairs_within(F.col("members"))).alias("matches"))
+              .groupBy("key").agg(F.sum(_pairs_within(F.col("members"))).alias("pairs"),
+                                  F.sum("matches").alias("matches")))
+    totals = (current.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
+              .agg(F.coalesce(F.sum("members"), F.lit(0)).alias("records"),
+                   F.coalesce(F.sum(_pairs_within(F.col("members"))), F.lit(0)).alias("known")))
+    none = F.lit(0).cast("long")
+    rated = (spark.range(1, sets + 1).select(F.col("id").cast("int").alias("key"))
+             .join(counts, "key", "left").crossJoin(totals)
+             .select("key", F.coalesce("pairs", none).alias("pairs"), F.coalesce("matches", none).alias("matches"),
+                     "known", (F.coalesce("pairs", none) <= F.col("records") * pairs_per_record).alias("affordable")))
+    # One row per column set, so all of them fit one array.
+    together = rated.agg(F.collect_list(F.struct(*rated.columns)).alias("rows"),
+                         F.collect_list(F.when(F.col("affordable"), F.col("key"))).alias("enough"))
+    key = F.col("row.key")
+    smaller = F.exists("enough", lambda other: (other != key) & (other.bitwiseAND(key) == other))
+    return together.select("enough", F.explode("rows").alias("row")).select(
+        F.concat_ws(",", *[F.when(has(key, i), F.lit(c)) for i, c in enumerate(names)]).alias("blocking_key"),
+        "row.pairs", "row.matches",
+        F.when(F.col("row.known") > 0, F.col("row.matches") / F.col("row.known")).alias("recall"),
+        (F.col("row.affordable") & ~smaller).alias("suggested"))
+
+
+def explain_missed_matches(spark, data_dir, threshold=0.9, days=5, output_dir=None):
+    """Known matches that deduplication left in different entities, with what kept them apart.
+
+    ``compared`` tells whether the pair was looked at at all: blocked by
+    surname and birth date, or proposed. The scores are those that
+    deduplication uses. The pairs are written to ``output_dir`` and read back;
+    their number per reason is logged.
+    """
+    current = latest_copies(T.person_records(spark, data_dir), columns=["cluster", "full_name", "surname", "dob"])
+    entities = deduplicate_person_records(spark, data_dir, threshold=threshold, days=days)
+    surname = F.nullif(F.lower(F.trim("surname")), F.lit(""))
+    known = (current.join(entities.select("unique_id", "entity_id"), "unique_id")
+             .select("unique_id", "full_name", "dob", surname.alias("surname_key"), "entity_id"))
+    matches = salted_self_join_pairs(current.select("unique_id", "cluster"), ["cluster"])
+    missed = attach_sides(matches.drop("cluster"), known, ["full_name", "dob", "surname_key", "entity_id"],
+                          "unique_id_l", "unique_id_r").where("entity_id_l <> entity_id_r")
+    proposed = (T.candidate_pairs(spark, data_dir)
+                .select(F.least("unique_id_l", "unique_id_r").alias("unique_id_l"),
+                        F.greatest("unique_id_l", "unique_id_r").alias("unique_id_r"))
+                .distinct().withColumn("proposed", F.lit(True)))
+    blocked = ((F.col("surname_key_l") == F.col("surname_key_r")) & (F.col("dob_l") == F.col("dob_r"))
+               & (F.col("dob_l") != ""))
+    explained = (missed.join(proposed, ["unique_id_l", "unique_id_r"], "left")
+                 .select("unique_id_l", "unique_id_r",
+                         (F.coalesce("proposed", F.lit(False)) | F.coalesce(blocked, F.lit(False))).alias("compared"),
+                         jaro_winkler_udf("full_name_l", "full_name_r").alias("jaro_winkler"),
+                         C.abs_day_diff(C.strict_date("dob_l"), C.strict_date("dob_r")).alias("dob_days"))
+                 .withColumns({"name_ok": F.col("jaro_winkler") >= threshold, "dob_ok": F.col("dob_days") <= days}))
+    target = output_dir or scratch_path(spark, "missed_matches")
+    explained.write.mode("overwrite").parquet(target)
+    result = spark.read.parquet(target)
+    for row in result.groupBy("compared", "name_ok", "dob_ok").count().collect():
+        log.info("missed matches with compared %s, name_ok %s, dob_ok %s: %d", *row)
+    return result
