@@ -143,13 +143,17 @@ def judge(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Data
     """Rule statistics and verdict of every document.
 
     Returns (doc_id, the five counts, base_failed, kept, anomaly). ``labels``
-    has ``doc_id`` and ``quality`` (1 good, 0 poor).
+    has ``doc_id`` and ``quality`` (1 good, 0 poor). The forest grows on about
+    ``sample_rows`` good documents; the threshold is set on all labelled ones.
     """
     counts = stored(rule_statistics(docs), "rule_statistics")
     known = counts.join(labels.select(F.col("doc_id").cast("long").alias("doc_id"),
                                       F.col("quality").cast("int").alias("label")), "doc_id").where(~base_failed())
-    sample = (known.where("label = 1").orderBy(F.xxhash64("doc_id"), "doc_id", *COUNTS)
-              .select(*COUNTS).limit(sample_rows).toPandas())
+    good = known.where("label = 1").select("doc_id", *COUNTS).distinct()
+    # Ids are drawn by their hash, so tasks send the driver about sample_rows rows together.
+    share = min(sample_rows / max(good.count(), 1), 1.0)
+    sample = (good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+              .toPandas().sort_values(["doc_id", *COUNTS])[COUNTS])
     if sample.empty:
         judged, threshold = counts.withColumn("anomaly", F.lit(0.0)), 1.0
     else:
