@@ -106,7 +106,9 @@ def count_tokens(docs: DataFrame, definition: str, cache_path: str) -> DataFrame
     counted = (first.select("content", "text").mapInArrow(_encode_counts(definition), "content string, n_tokens long")
                .select("content", F.lit(version).alias("tokenizer"), "n_tokens"))
     counted.write.mode("append").parquet(cache_path)
-    return digests.join(known(), "content", "left").select("doc_id", "n_bytes", "n_tokens")
+    # Written first, the counts are shuffled for the join like the digests, so that Spark can split
+    # the rows of a text with very many copies over several tasks.
+    return digests.join(stored(known(), "known_counts"), "content", "left").select("doc_id", "n_bytes", "n_tokens")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None,
