@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from pairlens.operators.records import latest_copies
 
-# Above this many rows a sampled side is not broadcast; the cross join then
-# falls back to Spark's cartesian product.
-BROADCAST_SAMPLE_ROWS = 200_000
+# Rows in a block of a sample; a cross join pairs whole blocks.
+BLOCK_ROWS = 256
 # Target rows per output partition of a cross join.
-PAIRS_PER_PARTITION = 500_000
+PAIRS_PER_PARTITION = 125_000
 # Slices by id that a key's rows are counted in.
 ID_SLICES = 64
 
@@ -51,22 +50,22 @@ def side(df: DataFrame, suffix: str, columns, key: str = "unique_id") -> DataFra
 def cross_pairs(sample: DataFrame, columns, k: int, key: str = "unique_id") -> DataFrame:
     """All k^2 ordered pairs of a sample, self-pairs and mirrors kept.
 
-    The left side is hash-spread over enough partitions for k^2 rows; the
-    right side is broadcast when the sample is at most
-    ``BROADCAST_SAMPLE_ROWS`` rows (k is the caller's bound on it), else the
-    pairs come from a cartesian product of two spread sides.
+    Rows fall into blocks by a hash of their id, and every pair of blocks is
+    one cell of a grid. A row is sent to the cells of its block, where it
+    meets the other block's rows, so a task holds a few blocks at a time
+    however large the sample is, and neither side is broadcast.
     """
-    pairs = k * k
-    parts = max(sample.sparkSession.sparkContext.defaultParallelism,
-                math.ceil(pairs / PAIRS_PER_PARTITION))
-    parts = min(parts, max(k, 1))
-    left = side(sample, "_l", columns, key).repartition(parts, f"{key}_l")
-    right = side(sample, "_r", columns, key)
-    if k <= BROADCAST_SAMPLE_ROWS:
-        right = F.broadcast(right)
-    else:
-        right = right.repartition(max(1, int(math.sqrt(parts))), f"{key}_r")
-    out = left.crossJoin(right)
+    blocks = max(math.ceil(k / BLOCK_ROWS), 1)
+    parts = max(sample.sparkSession.sparkContext.defaultParallelism, math.ceil(k * k / PAIRS_PER_PARTITION))
+    parts = min(parts, blocks * blocks)
+
+    def cells(suffix: str, own: str, other: str) -> DataFrame:
+        return (side(sample, suffix, columns, key)
+                .withColumn(own, F.pmod(F.xxhash64(f"{key}{suffix}"), F.lit(blocks)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+                .repartition(parts, "_row", "_column"))
+
+    out = cells("_l", "_row", "_column").join(cells("_r", "_column", "_row").hint("shuffle_hash"), ["_row", "_column"])
     ordered = [f"{key}_l", f"{key}_r"] + [f"{c}{s}" for c in columns for s in ("_l", "_r")]
     return out.select(*ordered)
 

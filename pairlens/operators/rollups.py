@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from pairlens.operators.records import latest_copies
 
+# Share of all rows from which a token counts as frequent; at most 1 / share tokens can.
+FREQUENT_SHARE = 0.001
+
 
 def cluster_value_arrays(records: DataFrame, value: str = "postcode_fake", key: str = "cluster",
                          out: str = "postcode_array") -> DataFrame:
@@ -44,11 +47,19 @@ def distinct_cluster_tokens(records: DataFrame, value: str = "first_name", key:
 
 
 def attach_token_frequency(records: DataFrame, value: str = "first_name", key: str = "cluster") -> DataFrame:
-    """(cluster, token, rel_freq) for every distinct token of every cluster."""
-    freqs = token_frequencies(records, value).where(F.col("token").isNotNull())
-    return (distinct_cluster_tokens(records, value, key)
-            .join(freqs.select("token", "rel_freq"), "token", "inner")
-            .select(key, "token", "rel_freq"))
+    """(cluster, token, rel_freq) for every distinct token of every cluster.
+
+    The clusters of a frequent token stay where they are: those tokens, a
+    thousand at most, are broadcast. Only rare tokens are shuffled, so no task
+    holds all clusters of a common name.
+    """
+    freqs = token_frequencies(records, value).where(F.col("token").isNotNull()).select("token", "rel_freq")
+    frequent = F.broadcast(freqs.where(F.col("rel_freq") >= FREQUENT_SHARE))
+    rare = freqs.where(F.col("rel_freq") < FREQUENT_SHARE)
+    tokens = distinct_cluster_tokens(records, value, key)
+    common = tokens.join(frequent, "token")
+    others = tokens.join(frequent, "token", "left_anti").join(rare, "token")
+    return common.unionByName(others).select(key, "token", "rel_freq")
 
 
 def cluster_token_arrays(records: DataFrame, value: str = "first_name", key: str = "cluster",
