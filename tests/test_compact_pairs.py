@@ -15,3 +15,10 @@ def test_set_joins_collect_no_side_on_the_driver(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     # Only the list of crowded keys is broadcast.
     assert "cs_l" in plan and plan.count("BroadcastHashJoin [cs") == plan.count("BroadcastHashJoin [low") == 0
+
+
+def test_signatures_carry_vectors_of_length_one(spark):
+    from pairlens.operators.approx import band_signatures
+    rows = band_signatures(spark.createDataFrame([(1, [3.0, 4.0])], "unique_id long, vector array<double>"),
+                           dim=2, bands=3, rows=2, seed=7).collect()
+    assert len(rows) == 3 and all(row["unit"] == pytest.approx([0.6, 0.8]) for row in rows)
