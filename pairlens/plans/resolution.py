@@ -6,7 +6,11 @@ missed."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,18 +45,33 @@ def _pairs_within(members: Column) -> Column:
     return F.shiftright(members * (members - 1), 1)
 
 
-def union_pairs(spark, data_dir, keys) -> DataFrame:
-    """(unique_id_l, unique_id_r, keys) of the record pairs that agree on at least one of ``keys``."""
+def union_pairs(spark, data_dir, keys, carry=()) -> DataFrame:
+    """(unique_id_l, unique_id_r, keys) of the record pairs that agree on at least one of ``keys``.
+
+    Record columns in ``carry`` come along from both sides. Every record brings
+    the values of all keys, so a pair is made under the first key it agrees on
+    and names the others at once; pairs are never brought together again.
+    """
     used = sorted({column for columns in keys.values() for column in columns})
-    current = latest_copies(T.person_records(spark, data_dir), columns=used)
-    value = {c: F.lower(F.trim(c)) if c in NAME_COLUMNS else F.col(c) for c in used}
-    rows = F.array(*[F.struct(F.lit(name).alias("blocking_key"), F.array(*[value[c] for c in columns]).alias("parts"))
-                     for name, columns in keys.items()])
-    keyed = (current.select("unique_id", F.inline(rows))
-             .where(F.forall("parts", lambda part: F.coalesce(part != "", F.lit(False)))))
-    return (salted_self_join_pairs(keyed, ["blocking_key", "parts"])
-            .groupBy("unique_id_l", "unique_id_r")
-            .agg(F.array_sort(F.collect_set("blocking_key")).alias("keys")))
+    current = latest_copies(T.person_records(spark, data_dir), columns=sorted({*used, *carry}))
+    value = {c: F.nullif(F.lower(F.trim(c)) if c in NAME_COLUMNS else F.col(c).cast("string"), F.lit("")) for c in used}
+    places = F.array(*[F.when(F.concat(*[value[c] for c in columns]).isNotNull(),
+                              F.struct(F.lit(i).alias("nth"), F.xxhash64(*[value[c] for c in columns]).alias("place")))
+                       for i, columns in enumerate(keys.values())])
+    keyed = current.select("unique_id", *[value[c].alias(f"key_{c}") for c in used], *carry,
+                           F.inline(F.array_compact(places)))
+    pairs = salted_self_join_pairs(keyed, ["nth", "place"], carry=[*[f"key_{c}" for c in used], *carry])
+
+    def agree(columns) -> Column:
+        return reduce(and_, [F.coalesce(F.col(f"key_{c}_l") == F.col(f"key_{c}_r"), F.lit(False)) for c in columns])
+
+    first = F.lit(None).cast("int")
+    for i, columns in reversed(list(enumerate(keys.values()))):
+        first = F.when(agree(columns), i).otherwise(first)
+    return pairs.where(F.col("nth") == first).select(
+        "unique_id_l", "unique_id_r",
+        F.array_compact(F.array(*[F.when(agree(keys[name]), F.lit(name)) for name in sorted(keys)])).alias("keys"),
+        *[f"{c}{side}" for c in carry for side in ("_l", "_r")])
 
 
 def blocking_rule_union_pairs(spark, data_dir, keys=None, output_dir=None):

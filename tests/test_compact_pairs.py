@@ -22,3 +22,12 @@ def test_signatures_carry_vectors_of_length_one(spark):
     rows = band_signatures(spark.createDataFrame([(1, [3.0, 4.0])], "unique_id long, vector array<double>"),
                            dim=2, bands=3, rows=2, seed=7).collect()
     assert len(rows) == 3 and all(row["unit"] == pytest.approx([0.6, 0.8]) for row in rows)
+
+
+def test_pairs_carry_columns_of_both_sides(spark):
+    from pairlens.operators.pairs import salted_self_join_pairs
+    rows = [(i, "hot" if i % 3 else "cold", f"v{i}") for i in range(60)]
+    got = salted_self_join_pairs(spark.createDataFrame(rows, "unique_id long, k string, v string"), ["k"],
+                                 target_group=7, carry=["v"])
+    want = sorted((a[0], b[0], a[1], a[2], b[2]) for a, b in combinations(rows, 2) if a[1] == b[1])
+    assert sorted(map(tuple, got.collect())) == want
