@@ -90,7 +90,7 @@ def blocking_rule_coverage(spark, data_dir, keys=None):
     """Per blocking key, in order: pairs and true matches, in all and beyond the keys before it."""
     keys = keys or BLOCKING_KEYS
     current = latest_copies(T.person_records(spark, data_dir), columns=["cluster"]).select("unique_id", "cluster")
-    pairs = attach_sides(union_pairs(spark, data_dir, keys), current, ["cluster"], "unique_id_l", "unique_id_r")
+    pairs = union_pairs(spark, data_dir, keys, carry=["cluster"])
     match = F.col("cluster_l") == F.col("cluster_r")
     sums, seen = [], F.lit(False)
     for i, name in enumerate(keys):
