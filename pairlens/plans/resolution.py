@@ -18,7 +18,7 @@ from pairlens.config import scratch_path
 from pairlens.functions import columns as C
 from pairlens.functions.udfs import jaro_winkler_udf
 from pairlens.operators.fellegi_sunter import match_weight, smoothed_em
-from pairlens.operators.pairs import attach_sides, salted_self_join_pairs
+from pairlens.operators.pairs import salted_self_join_pairs
 from pairlens.operators.records import latest_copies
 from pairlens.plans.linkage import cluster_matched_pairs, deduplicate_person_records, pattern_pairs
 from pairlens.sources import tables as T
@@ -232,21 +232,23 @@ def explain_missed_matches(spark, data_dir, threshold=0.9, days=5, output_dir=No
     entities = deduplicate_person_records(spark, data_dir, threshold=threshold, days=days)
     surname = F.nullif(F.lower(F.trim("surname")), F.lit(""))
     known = (current.join(entities.select("unique_id", "entity_id"), "unique_id")
-             .select("unique_id", "full_name", "dob", surname.alias("surname_key"), "entity_id"))
-    matches = salted_self_join_pairs(current.select("unique_id", "cluster"), ["cluster"])
-    missed = attach_sides(matches.drop("cluster"), known, ["full_name", "dob", "surname_key", "entity_id"],
-                          "unique_id_l", "unique_id_r").where("entity_id_l <> entity_id_r")
+             .select("unique_id", "cluster", "full_name", "dob", surname.alias("surname_key"), "entity_id"))
+    missed = salted_self_join_pairs(known, ["cluster"], carry=["full_name", "dob", "surname_key", "entity_id"]).where(
+        "entity_id_l <> entity_id_r")
+    blocked = ((F.col("surname_key_l") == F.col("surname_key_r")) & (F.col("dob_l") == F.col("dob_r"))
+               & (F.col("dob_l") != ""))
+    # Scored where they are made, so that only ids and scores meet the proposed pairs.
+    scored = missed.select("unique_id_l", "unique_id_r", F.coalesce(blocked, F.lit(False)).alias("blocked"),
+                           jaro_winkler_udf("full_name_l", "full_name_r").alias("jaro_winkler"),
+                           C.abs_day_diff(C.strict_date("dob_l"), C.strict_date("dob_r")).alias("dob_days"))
     proposed = (T.candidate_pairs(spark, data_dir)
                 .select(F.least("unique_id_l", "unique_id_r").alias("unique_id_l"),
                         F.greatest("unique_id_l", "unique_id_r").alias("unique_id_r"))
                 .distinct().withColumn("proposed", F.lit(True)))
-    blocked = ((F.col("surname_key_l") == F.col("surname_key_r")) & (F.col("dob_l") == F.col("dob_r"))
-               & (F.col("dob_l") != ""))
-    explained = (missed.join(proposed, ["unique_id_l", "unique_id_r"], "left")
+    explained = (scored.join(proposed, ["unique_id_l", "unique_id_r"], "left")
                  .select("unique_id_l", "unique_id_r",
-                         (F.coalesce("proposed", F.lit(False)) | F.coalesce(blocked, F.lit(False))).alias("compared"),
-                         jaro_winkler_udf("full_name_l", "full_name_r").alias("jaro_winkler"),
-                         C.abs_day_diff(C.strict_date("dob_l"), C.strict_date("dob_r")).alias("dob_days"))
+                         (F.coalesce("proposed", F.lit(False)) | F.col("blocked")).alias("compared"),
+                         "jaro_winkler", "dob_days")
                  .withColumns({"name_ok": F.col("jaro_winkler") >= threshold, "dob_ok": F.col("dob_days") <= days}))
     target = output_dir or scratch_path(spark, "missed_matches")
     explained.write.mode("overwrite").parquet(target)
