@@ -170,36 +170,95 @@ def predict_match_probability(spark, data_dir, output_dir=None):
     return spark.read.parquet(target)
 
 
+# Rows that are counted at a time, besides those of the last value.
+COUNTED_ROWS = 200_000
 KEY_COLUMNS = ("first_name", "surname", "dob", "birth_place", "postcode_fake", "gender")
 
 
+def _agreements(lead: int, others: list[int]):
+    """For rows in order of column ``lead``: pairs and matches of every column set of it and some of ``others``.
+
+    Batches hold a column of codes per text column, 0 where it has no value, then cluster and members.
+    Rows with one value of ``lead`` are counted together, many values at a time.
+    """
+    def pairs_in(codes: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, int]:
+        _, group = np.unique(codes, return_inverse=True)
+        sizes = np.bincount(group, members).astype(np.int64)
+        return group, int((sizes * (sizes - 1) // 2).sum())
+
+    def count(table: pd.DataFrame) -> pd.DataFrame:
+        codes = {i: pd.factorize(table[f"c{i}"])[0].astype(np.int64) for i in (lead, *others)}
+        known = {i: table[f"c{i}"].notna().to_numpy() for i in others}
+        cluster, members = pd.factorize(table["cluster"])[0].astype(np.int64), table["members"].to_numpy()
+        found = []
+
+        def extend(key: int, rows: np.ndarray, group: np.ndarray, rest: list[int]) -> None:
+            group, pairs = pairs_in(group, members[rows])
+            _, matches = pairs_in(group * (len(table) + 1) + cluster[rows], members[rows])
+            found.append((key, pairs, matches))
+            for at, i in enumerate(rest):
+                held = known[i][rows]
+                extend(key | 1 << i, rows[held], group[held] * (len(table) + 1) + codes[i][rows[held]], rest[at + 1:])
+
+        extend(1 << lead, np.arange(len(table)), codes[lead], others)
+        return pd.DataFrame(found, columns=["key", "pairs", "matches"])
+
+    def run(batches):
+        held = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            held.append(batch)
+            one_value = held[0][f"c{lead}"].iloc[0] == batch[f"c{lead}"].iloc[-1]
+            if one_value or sum(map(len, held)) < COUNTED_ROWS:
+                continue
+            table = pd.concat(held)
+            # The last value may go on in the next batch.
+            open_value = (table[f"c{lead}"] == table[f"c{lead}"].iloc[-1]).to_numpy()
+            yield count(table[~open_value])
+            held = [table[open_value]]
+        if sum(map(len, held)):
+            yield count(pd.concat(held))
+
+    return run
+
+
 def find_blocking_keys(spark, data_dir, columns=KEY_COLUMNS, pairs_per_record=10):
     """Every set of ``columns`` as a blocking key: pairs to compare and known matches among them.
 
     A key is suggested when it gives at most ``pairs_per_record`` pairs a
     record and no smaller key within it does. Pairs are counted from group
     sizes, never made. A column set is a number with one bit per column; there
-    are 2^n - 1 of them for n columns.
+    are 2^n - 1 of them for n columns. Records are dealt out once per column, by
+    its values, and all sets in which no other column has more different values
+    are counted there.
     """
     names = sorted(columns)
     sets = 2 ** len(names) - 1
     current = latest_copies(T.person_records(spark, data_dir), columns=[*names, "cluster"])
     value = {c: F.nullif(F.lower(F.trim(c)) if c in NAME_COLUMNS else F.col(c), F.lit("")) for c in names}
-    alike = current.groupBy("cluster", *[value[c].alias(c) for c in names]).agg(F.count(F.lit(1)).alias("members"))
 
     def has(key: Column, i: int) -> Column:
         return key.bitwiseAND(F.lit(1 << i)) != 0
 
-    usable = sum((F.when(F.col(c).isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(names)), F.lit(0))
-    keyed = (alike.withColumn("key", F.explode(F.filter(F.sequence(F.lit(1), F.lit(sets)),
-                                                        lambda key: key.bitwiseAND(usable) == key)))
-             .select("key", "cluster", "members",
-                     *[F.when(has(F.col("key"), i), F.col(c)).alias(c) for i, c in enumerate(names)]))
-    counts = (keyed.groupBy("key", *names, "cluster").agg(F.sum("members").alias("members"))
-              .groupBy("key", *names).agg(F.sum("members").alias("members"),
-                                          F.sum(_pairs_within(F.col("members"))).alias("matches"))
-              .groupBy("key").agg(F.sum(_pairs_within(F.col("members"))).alias("pairs"),
-                                  F.sum("matches").alias("matches")))
+    valued = current.select("cluster", *[value[c].alias(f"c{i}") for i, c in enumerate(names)])
+    variety = valued.agg(*[F.approx_count_distinct(f"c{i}") for i in range(len(names))]).first()
+    order = sorted(range(len(names)), key=lambda i: -variety[i])
+    counted = []
+    for at, lead in enumerate(order):
+        used = [f"c{i}" for i in order[at:]]
+        alike = valued.where(F.col(f"c{lead}").isNotNull()).groupBy("cluster", *used).agg(F.count(F.lit(1)).alias("members"))
+        if len(used) == 1:
+            # The column with the fewest values, on its own: reduced where the records lie.
+            counted.append(alike.groupBy(*used).agg(F.sum("members").alias("members"),
+                                                    F.sum(_pairs_within(F.col("members"))).alias("matches"))
+                           .agg(F.lit(1 << lead).alias("key"), F.sum(_pairs_within(F.col("members"))).alias("pairs"),
+                                F.sum("matches").alias("matches")))
+            continue
+        counted.append(alike.repartition(f"c{lead}").sortWithinPartitions(f"c{lead}").mapInPandas(
+            _agreements(lead, order[at + 1:]), "key int, pairs long, matches long"))
+    counts = reduce(DataFrame.unionByName, counted).groupBy("key").agg(
+        F.sum("pairs").alias("pairs"), F.sum("matches").alias("matches"))
     totals = (current.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
               .agg(F.coalesce(F.sum("members"), F.lit(0)).alias("records"),
                    F.coalesce(F.sum(_pairs_within(F.col("members"))), F.lit(0)).alias("known")))

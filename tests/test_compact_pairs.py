@@ -31,3 +31,16 @@ def test_pairs_carry_columns_of_both_sides(spark):
                                  target_group=7, carry=["v"])
     want = sorted((a[0], b[0], a[1], a[2], b[2]) for a, b in combinations(rows, 2) if a[1] == b[1])
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_agreements_are_counted_across_batches(monkeypatch):
+    import pandas as pd
+
+    from pairlens.plans import resolution
+    monkeypatch.setattr(resolution, "COUNTED_ROWS", 3)
+    rows = [("a", "x", 1, 2), ("a", "y", 1, 1), ("a", None, 2, 1), ("a", "x", 2, 1), ("b", "x", 1, 1), ("c", "y", 3, 4)]
+    table = pd.DataFrame(rows, columns=["c0", "c1", "cluster", "members"])
+    parts = resolution._agreements(0, [1])(iter([table[:2], table[2:3], table[3:5], table[5:]]))
+    got = pd.concat(parts).groupby("key").sum()
+    assert got.loc[1].tolist() == [10 + 6, 3 + 1 + 6]
+    assert got.loc[3].tolist() == [3 + 6, 1 + 6]
