@@ -9,7 +9,6 @@ from pairlens.config import scratch_path
 from pairlens.functions.columns import abs_day_diff, strict_date
 from pairlens.functions.udfs import jaro_winkler_udf
 from pairlens.operators.entities import agreed_values, best_counterparts, refresh_entities
-from pairlens.operators.pairs import attach_sides
 from pairlens.operators.records import latest_copies
 from pairlens.operators.updates import apply_updates
 from pairlens.plans.linkage import deduplicate_person_records, record_links, surname_dob_key
@@ -72,11 +71,8 @@ def link_registers(spark, data_dir, keys=None, threshold=0.9, days=5, output_dir
     agreeing names and birth dates. The more alike name ranks first, to six
     decimals, then the closer birth date, then the smaller id.
     """
-    current = latest_copies(T.person_records(spark, data_dir), columns=["full_name", "dob", "source"])
-    pairs = attach_sides(union_pairs(spark, data_dir, keys or BLOCKING_KEYS).drop("keys"),
-                         current.withColumn("dob", strict_date("dob")), ["full_name", "dob", "source"],
-                         "unique_id_l", "unique_id_r")
-    near = pairs.withColumn("dob_days", abs_day_diff("dob_l", "dob_r")).where(
+    pairs = union_pairs(spark, data_dir, keys or BLOCKING_KEYS, carry=["full_name", "dob", "source"])
+    near = pairs.withColumn("dob_days", abs_day_diff(strict_date("dob_l"), strict_date("dob_r"))).where(
         (F.col("source_l") != F.col("source_r")) & (F.col("dob_days") <= days)
         & F.col("full_name_l").isNotNull() & F.col("full_name_r").isNotNull())
     links = (near.withColumn("jaro_winkler", jaro_winkler_udf("full_name_l", "full_name_r"))
