@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -26,6 +26,8 @@ from pairlens.sources import tables as T
 
 log = logging.getLogger("pairlens")
 
+# Slices by id in which records of one block with equal names are gathered.
+NAME_SLICES = 64
 THRESHOLDS = [round(0.70 + 0.01 * i, 2) for i in range(30)]
 
 
@@ -77,20 +79,32 @@ def cluster_matched_pairs(spark, data_dir, output_dir=None):
 
 
 def record_links(current: DataFrame, candidates: DataFrame, threshold=0.9, days=5) -> DataFrame:
-    """Links (src, dst) among ``current`` records: blocked or proposed pairs whose names and birth dates agree."""
-    blocked = salted_self_join_pairs(surname_dob_key(current), ["surname_key", "dob"]).select(
-        "unique_id_l", "unique_id_r")
-    proposed = candidates.where("unique_id_l <> unique_id_r").select(
+    """Links (src, dst) among ``current`` records: blocked or proposed pairs whose names and birth dates agree.
+
+    The links group records as all agreeing pairs would. Records of a block with
+    equal names hang on the smallest id of their slice, and only that one is
+    compared with others, so a name that fills a block doesn't square its size.
+    """
+    keyed = surname_dob_key(current, ["full_name"]).where(
+        (F.col("full_name") != "") & C.strict_date("dob").isNotNull())
+    alike = Window.partitionBy("surname_key", "dob", "full_name", F.pmod(F.hash("unique_id"), F.lit(NAME_SLICES)))
+    held = keyed.withColumn("least", F.min("unique_id").over(alike))
+    copies = held.where("unique_id <> least").select(F.col("unique_id").alias("src"), F.col("least").alias("dst"))
+    blocked = salted_self_join_pairs(held.where("unique_id = least").drop("least"), ["surname_key", "dob"],
+                                     carry=["full_name"])
+    proposed = attach_sides(candidates.where("unique_id_l <> unique_id_r").select(
         F.least("unique_id_l", "unique_id_r").alias("unique_id_l"),
-        F.greatest("unique_id_l", "unique_id_r").alias("unique_id_r"))
-    pairs = attach_sides(blocked.unionByName(proposed).distinct(), current, ["full_name", "dob"],
-                         "unique_id_l", "unique_id_r")
-    return _name_dob_edges(pairs, threshold, days)
+        F.greatest("unique_id_l", "unique_id_r").alias("unique_id_r")), current, ["full_name", "dob"],
+        "unique_id_l", "unique_id_r")
+    sides = ["unique_id_l", "unique_id_r", "full_name_l", "full_name_r", "dob_l", "dob_r"]
+    pairs = blocked.withColumns({"dob_l": F.col("dob"), "dob_r": F.col("dob")}).select(sides).unionByName(
+        proposed.select(sides))
+    return copies.unionByName(_name_dob_edges(pairs, threshold, days))
 
 
-def surname_dob_key(df: DataFrame) -> DataFrame:
-    """Default blocking key: lower-cased trimmed surname plus dob as stored."""
-    return df.select("unique_id", F.lower(F.trim("surname")).alias("surname_key"), "dob").where(
+def surname_dob_key(df: DataFrame, carry=()) -> DataFrame:
+    """Default blocking key: lower-cased trimmed surname plus dob as stored; ``carry`` names further columns."""
+    return df.select("unique_id", F.lower(F.trim("surname")).alias("surname_key"), "dob", *carry).where(
         F.col("surname_key").isNotNull() & (F.col("surname_key") != "")
         & F.col("dob").isNotNull() & (F.col("dob") != ""))
 

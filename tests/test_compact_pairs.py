@@ -44,3 +44,14 @@ def test_agreements_are_counted_across_batches(monkeypatch):
     got = pd.concat(parts).groupby("key").sum()
     assert got.loc[1].tolist() == [10 + 6, 3 + 1 + 6]
     assert got.loc[3].tolist() == [3 + 6, 1 + 6]
+
+
+def test_equal_names_of_a_block_give_few_links(spark):
+    from pairlens.operators.components import connected_components
+    from pairlens.plans.linkage import record_links
+    rows = [(i, "ann hill", "hill", "1900-01-01") for i in range(1000)] + [(1000, "bob dale", "hill", "1900-01-01")]
+    people = spark.createDataFrame(rows, "unique_id long, full_name string, surname string, dob string")
+    links = record_links(people, spark.createDataFrame([], "unique_id_l long, unique_id_r long"))
+    assert links.count() < 5000
+    assert {tuple(r) for r in connected_components(people.select("unique_id"), links).collect()} == {
+        (i, 0) for i in range(1000)} | {(1000, 1000)}
