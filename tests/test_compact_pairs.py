@@ -55,3 +55,14 @@ def test_equal_names_of_a_block_give_few_links(spark):
     assert links.count() < 5000
     assert {tuple(r) for r in connected_components(people.select("unique_id"), links).collect()} == {
         (i, 0) for i in range(1000)} | {(1000, 1000)}
+
+
+def test_best_similarity_of_arrays(spark):
+    from pairlens.functions.strings import jaro_winkler
+    from pairlens.functions.udfs import best_jaro_winkler_udf
+    rows = [(["AB1 2CD", "XY9 8ZZ"], ["AB1 2CE", "QQ1 1QQ"]), (["AB1"], ["AB1", None]), ([], ["AB1"]), (None, ["AB1"]),
+            ([None], ["AB1"])]
+    table = spark.createDataFrame(rows, "a array<string>, b array<string>").coalesce(1)
+    got = [r[0] for r in table.select(best_jaro_winkler_udf("a", "b")).collect()]
+    assert got[0] == pytest.approx(max(jaro_winkler(x, y) for x in rows[0][0] for y in rows[0][1]))
+    assert got[1:] == [1.0, None, None, None]
