@@ -254,10 +254,8 @@ def level_quality_by_cluster(spark, data_dir):
             "vector_norm2", "cluster"]
     pairs = clean_pair_features(spark, data_dir, cols, arrays=True, tokens=True, centroids=True,
                                 vectors=True)
-    outcomes = all_outcomes(pairs)
-    truth = pairs.select("pair_id", F.coalesce(F.col("cluster_l") == F.col("cluster_r"), F.lit(False))
-                         .alias("_match"))
-    judged = outcomes.join(truth, "pair_id")
+    match = F.coalesce(F.col("cluster_l") == F.col("cluster_r"), F.lit(False))
+    judged = all_outcomes(pairs.withColumn("_match", match), carry=["_match"])
     aggs = []
     for i, n in enumerate(LEVEL_ORDER):
         o = F.col(f"`{n}`")
