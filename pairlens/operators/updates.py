@@ -41,23 +41,22 @@ def last_change_per_record(valid: DataFrame) -> DataFrame:
         F.max(last).alias("last"), F.max((F.col("op_norm") == "delete").cast("int")).alias("deleted"))
 
 
-def merge_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_changes(base: DataFrame, changes: DataFrame, columns=OUTPUT_COLUMNS) -> DataFrame:
     """Current records after applying per-record last changes to ``base`` (one row per id)."""
-    b = base.select("unique_id", "cluster", "birth_place", *UPDATED_FIELDS).withColumn("_in_base", F.lit(True))
+    held = [c for c in columns if c not in ("unique_id", "last_change")]
+    b = base.select("unique_id", *held).withColumn("_in_base", F.lit(True))
     joined = b.join(changes, "unique_id", "full_outer")
     op = F.col("last.op_norm")
     keep_base = F.col("_in_base") & (F.coalesce(F.col("deleted"), F.lit(0)) == 0)
-    out = joined.where(op.isNull() | (op != "delete")).select(
-        "unique_id",
-        F.when(op.isNull() | keep_base, F.col("cluster")).alias("cluster"),
-        *[F.when(op.isNull(), F.col(c)).otherwise(F.col(f"last.{c}")).alias(c) for c in UPDATED_FIELDS],
-        F.when(op.isNull() | keep_base, F.col("birth_place")).alias("birth_place"),
-        F.col("last.changed_at").alias("last_change"))
-    return out.select(*OUTPUT_COLUMNS)
+    merged = {c: F.when(op.isNull(), F.col(c)).otherwise(F.col(f"last.{c}")) if c in UPDATED_FIELDS
+              else F.when(op.isNull() | keep_base, F.col(c)) for c in held}
+    merged |= {"unique_id": F.col("unique_id"), "last_change": F.col("last.changed_at")}
+    return joined.where(op.isNull() | (op != "delete")).select(*[merged[c].alias(c) for c in columns])
 
 
-def apply_updates(records: DataFrame, updates: DataFrame):
-    """(current records, quarantined updates) after merging the change feed."""
+def apply_updates(records: DataFrame, updates: DataFrame, columns=OUTPUT_COLUMNS):
+    """(current records, quarantined updates) after merging the change feed; ``columns`` limits the columns carried."""
     valid, bad = split_updates(updates)
-    merged = merge_changes(latest_copies(records), last_change_per_record(valid))
-    return merged, bad
+    latest = latest_copies(records, columns=[c for c in columns if c not in ("unique_id", "last_change")],
+                           dealt=True)
+    return merge_changes(latest, last_change_per_record(valid), columns), bad

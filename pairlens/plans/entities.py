@@ -47,9 +47,9 @@ def refresh_entities_after_updates(spark, data_dir, entities_dir=None, output_di
     """
     before = _entities(spark, data_dir, entities_dir).withColumnRenamed("entity_id", "entity_before")
     records, candidates = T.person_records(spark, data_dir), T.candidate_pairs(spark, data_dir)
-    current, bad = apply_updates(records, T.record_updates(spark, data_dir))
+    current, bad = apply_updates(records, T.record_updates(spark, data_dir), ["unique_id", *LINKED_BY])
     _written(spark, bad, quarantine_dir, "updates_quarantine")
-    old = latest_copies(records, columns=LINKED_BY).select("unique_id", F.struct(*LINKED_BY).alias("old"))
+    old = latest_copies(records, columns=LINKED_BY, dealt=True).select("unique_id", F.struct(*LINKED_BY).alias("old"))
     new = current.select("unique_id", F.struct(*LINKED_BY).alias("new"))
     state = _written(spark, old.join(new, "unique_id", "full_outer").join(before, "unique_id", "left").select(
         "unique_id", "entity_before", F.col("new").isNotNull().alias("present"),
@@ -87,7 +87,8 @@ def merge_entity_records(spark, data_dir, entities_dir=None, output_dir=None):
 
     Empty text and birth dates that don't exist don't count as values.
     """
-    current = latest_copies(T.person_records(spark, data_dir), columns=[*MERGED_ATTRIBUTES, "source"])
+    current = latest_copies(T.person_records(spark, data_dir), columns=[*MERGED_ATTRIBUTES, "source"],
+                            dealt=True)
     members = _written(spark, current.join(_entities(spark, data_dir, entities_dir), "unique_id"), None, "entity_members")
     values = {name: F.when(F.col(name) != "", F.col(name)) for name in MERGED_ATTRIBUTES}
     values["dob"] = F.when(strict_date("dob").isNotNull(), F.col("dob"))

@@ -300,9 +300,10 @@ def estimate_match_weights_em(spark, data_dir, max_iter=None):
 
 def deduplicate_person_records(spark, data_dir, output_dir=None, threshold=0.9, days=5):
     """Entity id and size per record from blocked and candidate pairs passing name and date."""
-    current = latest_copies(T.person_records(spark, data_dir), columns=["full_name", "dob", "surname"])
+    records = T.person_records(spark, data_dir)
+    current = latest_copies(records, columns=["full_name", "dob", "surname"])
     edges = record_links(current, T.candidate_pairs(spark, data_dir), threshold, days)
-    ent = connected_components(current.select("unique_id"), edges)
+    ent = connected_components(records.select("unique_id"), edges)
     sizes = ent.groupBy("entity_id").agg(F.count(F.lit(1)).alias("entity_size"))
     out = ent.join(sizes, "entity_id").select("unique_id", "entity_id", "entity_size")
     target = output_dir or scratch_path(spark, "dedup_entities")

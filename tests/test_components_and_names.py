@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from pairlens.functions.udfs import register_similarity_functions
@@ -36,6 +38,23 @@ def test_components_match_union_find(spark):
     assert {r.unique_id: r.entity_id for r in got} == {n: root(n) for n in nodes} and len(got) == len(nodes)
 
 
+def test_a_task_hands_on_one_edge_per_node():
+    from pairlens.operators.components import local_stars
+    pairs = np.array([(b, a) for a, b in combinations(range(10, 60), 2)] + [(91, 90), (93, 92), (92, 91)])
+    node, root = local_stars(pairs[:, 0], pairs[:, 1])
+    assert dict(zip(node.tolist(), root.tolist())) == dict.fromkeys(range(11, 60), 10) | dict.fromkeys((91, 92, 93), 90)
+    assert len(node) == 52
+
+
+def test_groups_that_many_tasks_hold_parts_of(spark, monkeypatch):
+    from pairlens.operators import components
+    monkeypatch.setattr(components, "BLOCK_EDGES", 3)
+    edges = [(k, k + 7) for k in range(0, 300)] + [(1000, k) for k in range(1001, 1050)] + [(1049, 2000), (2000, 2001)]
+    got = components.component_stars(spark.createDataFrame(edges, "src long, dst long").repartition(9)).collect()
+    want = {k: k % 7 for k in range(307)} | dict.fromkeys([*range(1000, 1050), 2000, 2001], 1000)
+    assert len(got) == len(want) and {r.node: r.root for r in got} == want
+
+
 def test_measures_are_callable_by_level_name(spark):
     register_similarity_functions(spark)
     row = spark.sql("select jaro('martha', 'marhta') j, jaro_winkler('martha', 'marhta') w, "

@@ -198,3 +198,12 @@ def test_ties_between_merged_values(spark):
     members = spark.createDataFrame(rows, "entity_id long, name string, ingested_at timestamp")
     got = agreed_values(members, {"name": F.col("name")}).collect()
     assert sorted(map(tuple, got)) == [(1, "a"), (2, "b"), (3, "b"), (4, None)]
+
+
+def test_updates_carry_only_named_columns(spark, odd_dir):
+    from pairlens.operators.updates import apply_updates
+    tables = [spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("person_records", "record_updates")]
+    columns = ["unique_id", "surname", "birth_place"]
+    few, every = apply_updates(*tables, columns)[0], apply_updates(*tables)[0]
+    assert few.columns == columns
+    assert sorted(few.collect(), key=str) == sorted(every.select(*columns).collect(), key=str)
