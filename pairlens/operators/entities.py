@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pairlens.config import shared_dir
 from pairlens.operators.components import connected_components
 
+LARGE_ENTITY = 10_000                   # records
+
 
 def best_counterparts(links: DataFrame, better: list[Column], carry: list[str]) -> DataFrame:
     """For every record and every other source, the linked record there that ranks first.
@@ -43,10 +45,18 @@ def agreed_values(members: DataFrame, attributes: dict[str, Column], entity: str
 
     ``attributes`` maps a name to the column giving a record's value, null where
     it doesn't count. Ties go to the value whose newest record is the latest,
-    then to the smaller one. An attribute without values is null. Counting by
-    value comes first, so an entity with very many records is reduced where its
-    records lie.
+    then to the smaller one. An attribute without values is null. Records are
+    gathered by entity once, and all counting is done there. Entities of more
+    than ``LARGE_ENTITY`` records are counted by value first, so that they are
+    reduced where their records lie.
     """
+    large = F.broadcast(members.groupBy(entity).agg(F.count(F.lit(1)).alias("records"))
+                        .where(F.col("records") > LARGE_ENTITY).select(entity))
+    return (_agreed(members.join(large, entity, "left_anti").repartition(entity), attributes, entity, recency)
+            .unionByName(_agreed(members.join(large, entity, "left_semi"), attributes, entity, recency)))
+
+
+def _agreed(members: DataFrame, attributes: dict[str, Column], entity: str, recency: str) -> DataFrame:
     values = F.array(*[F.struct(F.lit(name).alias("attribute"), value.alias("value"))
                        for name, value in attributes.items()])
     votes = (members.select(entity, F.unix_micros(recency).alias("seen"), F.inline(values)).where("value is not null")

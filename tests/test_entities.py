@@ -200,6 +200,17 @@ def test_ties_between_merged_values(spark):
     assert sorted(map(tuple, got)) == [(1, "a"), (2, "b"), (3, "b"), (4, None)]
 
 
+def test_large_and_small_entities_merge_alike(spark, monkeypatch):
+    from pairlens.operators import entities
+    rows = [(k % 5 if k < 40 else 9, f"v{k % 3}", datetime(2024, 1, 1 + k % 20)) for k in range(90)]
+    members = spark.createDataFrame(rows, "entity_id long, name string, ingested_at timestamp")
+    found = []
+    for limit in (0, 10, 1000):
+        monkeypatch.setattr(entities, "LARGE_ENTITY", limit)
+        found.append(sorted(map(tuple, entities.agreed_values(members, {"name": F.col("name")}).collect())))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 6
+
+
 def test_updates_carry_only_named_columns(spark, odd_dir):
     from pairlens.operators.updates import apply_updates
     tables = [spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("person_records", "record_updates")]
