@@ -46,6 +46,11 @@ def test_measures_over_postcode_arrays(spark, folder):
     assert all((r.smallest, r.largest) == pytest.approx(want[r.pair_id, r.measure]) for r in got)
 
 
+def test_postcode_pairs_are_measured_without_a_shuffle(spark, sf0001):
+    measures = candidates.pairwise_array_measures(spark, sf0001)
+    assert "hashpartitioning(element" not in measures._jdf.queryExecution().executedPlan().toString()
+
+
 def test_any_level_counts_candidate_pairs(spark, sf0001):
     counts = {r.level: r.c_true for r in candidates.match_counts_all_levels(spark, sf0001).collect()}
     for level in (L.cosine(), L.date_diff_string(), L.token_frequency(), L.distance_km(), L.array_subset()):
