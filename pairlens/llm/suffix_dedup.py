@@ -21,8 +21,9 @@ segments as there are texts. Segments under an anchor that holds more than an
 index block are first cut into pieces of ``PIECE`` neighbouring windows, brought
 together by the bytes that all windows of a piece share. Pieces in one group
 differ in the few bytes around that, and equal ones are indexed once, so a group
-stays small however many texts there are. Every repeat is found by the same
-index, in segments or in pieces of them.
+stays small however many texts there are. A segment that repeats a few words over
+and over gives each different piece once, with all its places. Every repeat is
+found by the same index, in segments or in pieces of them.
 
 Defined results: a null text counts as empty; texts shorter than ``length``
 lose nothing; matches never cross documents; rows with one id never cut each
@@ -33,6 +34,7 @@ others.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -42,7 +44,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pairlens.llm.texts import free_shuffles, id_and_text, read_documents, stored
+from pairlens.llm.texts import free_shuffles, id_and_text, read_documents, stored, stored_by
 
 LENGTH = 50
 ANCHOR = 20
@@ -214,16 +216,19 @@ def _small_batches(batches, rows: int = 256):
 
 
 def _anchor_rows(batches):
-    """(anchor, key) of every run of every text."""
+    """(anchor, key) of every text's runs, each anchor once."""
     for batch in _small_batches(batches):
-        found = [anchors(text.encode("utf-8", "surrogatepass"))[0] for text in batch.column(1).to_pylist()]
+        found = [np.unique(anchors(text.encode("utf-8", "surrogatepass"))[0]) for text in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(found).view(np.int64)),
              pa.array(np.repeat(batch.column(0).to_numpy(), [len(a) for a in found]))], ["anchor", "key"])
 
 
 def _shared_rows(batches):
-    """Of (anchor, key) rows in order, those whose anchor some other key has too, each once."""
+    """Of (anchor, key) rows in order of anchor, those whose anchor some other key has too.
+
+    Equal rows give one if they are neighbours.
+    """
     anchor, key, paired = np.zeros(0, np.int64), np.zeros(0, np.int64), False
 
     def rows(keep):
@@ -296,13 +301,19 @@ def pieces(anchor: int, segment: bytes) -> list[tuple[int, int, int]]:
 
 
 def _pieces(batches):
-    """The pieces of each text's listed segments, with a digest of each."""
-    rows = ((anchor, content, owner, at, group, xxh3_64_intdigest(piece) - (1 << 63), piece)
+    """The different pieces of each text's listed segments, with a digest and all places of each."""
+
+    def different(anchor, segment):
+        places = defaultdict(list)
+        for at, size, group in pieces(anchor, segment):
+            places[group, segment[at:at + size + LENGTH - 1]].append(at)
+        return places.items()
+
+    rows = ((anchor, content, owner, places, group, xxh3_64_intdigest(piece) - (1 << 63), piece)
             for batch in _segments(batches)
             for anchor, content, segment, owner in zip(*(column.to_pylist() for column in batch.columns))
-            for at, size, group in pieces(anchor, segment)
-            for piece in (segment[at:at + size + LENGTH - 1],))
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            for (group, piece), places in different(anchor, segment))
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.binary())
     for part in batched(rows, 10_000):
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), kinds)],
                                          ["anchor", "content", "first_owner", "at", "group", "piece", "text"])
@@ -322,16 +333,17 @@ def _indexed(segments: DataFrame) -> DataFrame:
 
 def compare_pieces(texts: DataFrame, segments: DataFrame) -> DataFrame:
     """What ``_indexed`` gives for these segments, from an index of their pieces."""
-    cut = stored(texts.join(_located(segments), "key").select("text", "wanted").mapInArrow(
-        _pieces, "anchor long, content long, first_owner long, at int, group long, piece long, text binary"), "pieces")
+    cut = stored(texts.join(_located(segments).hint("shuffle_hash"), "key").select("text", "wanted").mapInArrow(
+        _pieces, "anchor long, content long, first_owner long, at array<int>, group long, piece long, text binary"), "pieces")
     different = cut.groupBy("group", "piece").agg(F.any_value("text").alias("text"), F.min("first_owner").alias("first_owner"))
     found = stored(_indexed(different.select(F.col("group").alias("anchor"), F.col("piece").alias("content"), "text", "first_owner")),
                    "piece_index").select(F.col("anchor").alias("group"), F.col("content").alias("piece"),
                                          F.col("first_owner").alias("least"), F.col("cuts").alias("inside"))
     every = F.array(F.lit(0), F.octet_length("text") - LENGTH + 1)
     cuts = (cut.join(found, ["group", "piece"]).where((F.col("first_owner") > F.col("least")) | (F.size("inside") > 0))
-            .select("anchor", "content", F.transform(F.when(F.col("first_owner") > F.col("least"), every).otherwise(
-                F.col("inside")), lambda place: place + F.col("at")).alias("places"))
+            .withColumn("inside", F.when(F.col("first_owner") > F.col("least"), every).otherwise(F.col("inside")))
+            .select("anchor", "content", F.flatten(F.transform(
+                "at", lambda at: F.transform("inside", lambda place: place + at))).alias("places"))
             # Pieces don't overlap, so in order each start still stands before its end.
             .groupBy("anchor", "content").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("cuts")))
     return (segments.select("anchor", "content", "first_owner").join(cuts, ["anchor", "content"], "left")
@@ -339,9 +351,12 @@ def compare_pieces(texts: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """(key, owner, text): every text once, with the smallest id that holds it; stored, so that keys last."""
-    return stored(docs.groupBy("text").agg(F.min("doc_id").alias("owner"))
-                  .select(F.monotonically_increasing_id().alias("key"), "owner", "text"), "distinct_texts")
+    """(key, owner, text): every text once, with the smallest id that holds it; stored, so that keys last.
+
+    Each later step joins something small to the texts by key, so they are dealt out by it once.
+    """
+    return stored_by(docs.groupBy("text").agg(F.min("doc_id").alias("owner"))
+                     .select(F.monotonically_increasing_id().alias("key"), "owner", "text"), "key", "distinct_texts")
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -351,7 +366,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     shared = stored(texts.select("key", "text").mapInArrow(_anchor_rows, "anchor long, key long")
-                    .repartition("anchor").sortWithinPartitions("anchor", "key")
+                    .repartition("anchor").sortWithinPartitions("anchor")
                     .mapInArrow(_shared_rows, "anchor long, key long")
                     .groupBy("key").agg(F.collect_list("anchor").alias("shared")), "shared_anchors")
     free_shuffles(spark)

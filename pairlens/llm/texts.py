@@ -75,6 +75,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``stored``, with the rows dealt out by ``key``: joins on it then read them in place, without a shuffle.
+
+    Spark keeps such files as a table only. Its name is given up at once; dropping
+    an external table leaves its files.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    table = path.rpartition("/")[2].replace("-", "_")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(parts, key).write.option("compression", "zstd").option("path", path)
+     .bucketBy(parts, key).saveAsTable(table))
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps.
 
