@@ -85,6 +85,58 @@ def test_score_new_candidate_pairs_restart_adds_nothing(spark, odd_dir, scratch_
     assert len({r[0] for r in first}) == len(first)
 
 
+def _record_batch(spark, folder, rows):
+    """Append made-up record copies (id, surname, full name, day of arrival), all with one birth date, as a new file."""
+    from pairlens import schemas
+    copies = spark.createDataFrame(rows, "unique_id long, surname string, full_name string, day int")
+    copies = copies.selectExpr("*", "'1850-02-03' AS dob", "timestamp'2024-01-01' + make_interval(0, 0, 0, day) AS ingested_at")
+    given = set(copies.columns)
+    copies.selectExpr(*[f.name if f.name in given else f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+                        for f in schemas.PERSON_RECORDS]).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_scored_record_pairs_follow_changes_across_restarts(spark, scratch_dir):
+    from pairlens.streaming.scoring import score_record_stream
+    source, work = os.path.join(scratch_dir, "records"), os.path.join(scratch_dir, "work")
+    batches = [
+        [(1, "Hale", "ann hale", 5), (2, " hale", "ann hale", 5), (3, "Moor", "tom moor", 5), (4, "", "no key", 5),
+         (1, "Moor", "ann moor", 4)],
+        # 3 moves to another key, 5 is new, 2 comes again unchanged and 1 in an older copy.
+        [(3, "HALE", "tom hale", 6), (5, "Hale", None, 6), (2, " hale", "ann hale", 5), (1, "Moor", "old moor", 3)],
+        # 1 loses its key, 4 gains one, 3 changes its name only.
+        [(1, None, "ann hale", 7), (4, "hale ", "ann hale", 7), (3, "hale", "ann hale", 7)],
+        [(1, "moor", "ann moor", 9), (6, "moor", "ann moor", 8)],
+    ]
+    latest = {}
+    for rows in batches:
+        _record_batch(spark, source, rows)
+        for key, surname, name, day in rows:
+            latest[key] = max(latest.get(key, (-1,)), (day, (surname or "").strip(" ").lower(), name), key=lambda c: c[0])
+        want = sorted((a, b) for a in latest for b in latest if a < b and latest[a][1] == latest[b][1] != "")
+        got = score_record_stream(spark, source, work)
+        assert sorted((r["unique_id_l"], r["unique_id_r"]) for r in got.collect()) == want
+        for r in got.collect():
+            a, b = latest[r["unique_id_l"]][2], latest[r["unique_id_r"]][2]
+            assert r["is_match"] == (None if a is None or b is None else a == b)
+    final = _rows(got)
+    assert _rows(score_record_stream(spark, source, work)) == final  # nothing new has arrived
+    # As if the run had stopped before it noted the last batch as done.
+    for name in ("3", ".3.crc"):
+        os.remove(os.path.join(work, "checkpoint", "progress", "commits", name))
+    assert _rows(score_record_stream(spark, source, work)) == final
+    assert _rows(score_record_stream(spark, source, os.path.join(scratch_dir, "single"), max_files=1)) == final
+
+
+def test_scored_record_pairs_are_not_shuffled(spark, sf0001, scratch_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as when tables are too large to broadcast
+    try:
+        scored = streams.stream_score_new_records(spark, sf0001, work_dir=os.path.join(scratch_dir, "records"))
+        assert scored.count() > 0
+        assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_narrower_numbers_are_read_as_declared(spark, scratch_dir):
     target = os.path.join(scratch_dir, "narrow")
     spark.createDataFrame([(7, 0.5)], "id int, x float").write.parquet(target)
